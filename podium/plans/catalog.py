@@ -406,7 +406,8 @@ def purge_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     landing = _landing(spark, root)
-    calls = landing.standings.unionByName(landing.status.select(*landing.standings.columns))
+    call_cols = [*rsp.CALL_COLUMNS, "outcome"]
+    calls = landing.standings.select(*call_cols).unionByName(landing.status.select(*call_cols))
     return rep.ingest_stats(
         calls,
         st.earliest_usable(landing.standings),
