@@ -475,19 +475,21 @@ def _finish(cycle: jobs.Cycle, state: jobs.State) -> jobs.State:
 
 def roster_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     cycle, state = _cycle(spark, root, "roster_standings_job", as_of)
+    jobs.quarantine(cycle)
     state = jobs.roster_standings_job(cycle, state)
     return _finish(cycle, state).problem_results
 
 
 def listed_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     cycle, state = _cycle(spark, root, "listed_standings_job", as_of)
-    state = jobs.roster_standings_job(cycle, state)
+    state = jobs.roster_standings_job(cycle, state, write=False)
     state = jobs.listed_standings_job(cycle, state)
     return _finish(cycle, state).problem_results
 
 
 def ingest_submissions_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     cycle, state = _cycle(spark, root, "ingest_submissions_job", as_of)
+    jobs.quarantine(cycle)
     state = jobs.ingest_submissions_job(cycle, state)
     return _finish(cycle, state).submissions
 

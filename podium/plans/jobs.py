@@ -66,11 +66,17 @@ class State:
     submissions: DataFrame
     fetch_log: DataFrame
     leaderboard_snapshots: DataFrame
+    # Tables whose value is a plan over earlier steps, not yet written.
+    pending: frozenset = frozenset()
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "State":
         return cls(**{name: load_table(spark, root, name) for name in STATE_TABLES})
 
+    def change(self, **tables: DataFrame) -> "State":
+        """Next state with ``tables`` replaced by unwritten plans."""
+        return replace(self, pending=self.pending | frozenset(tables), **tables)
+
 
 class Landing:
     """Parsed views of a batch of landed API calls, each body parsed once."""
@@ -98,6 +104,10 @@ class Landing:
     def status(self) -> DataFrame:
         return self._keep(rsp.parse_calls(self.raw, rsp.STATUS))
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Persist a derived set for as long as the landing is held."""
+        return self._keep(df)
+
     def release(self) -> None:
         for df in self._held:
             df.unpersist()
@@ -114,6 +124,7 @@ class StateWriter:
         self.root = root
         self.history_root = history_root or root
         self.step = 0
+        self.written: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return join_path(self.root, name)
@@ -128,8 +139,14 @@ class StateWriter:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(path)
+        self.written[table] = path
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def settle(self, state: "State") -> "State":
+        """Write every pending table of ``state`` and return the state over the written copies."""
+        tables = {name: self.save(name, getattr(state, name)) for name in STATE_TABLES if name in state.pending}
+        return replace(state, pending=frozenset(), **tables)
+
     def save_any(self, name: str, df: DataFrame) -> DataFrame:
         """Write a side output (quarantine, statistics) without a declared schema."""
         self.step += 1
@@ -197,9 +214,14 @@ def _failed_calls(calls: DataFrame, contest_ids: DataFrame) -> int:
     return scoped.where(F.col("outcome") != "ok").count()
 
 
-def _quarantine(cycle: Cycle, name: str, calls: DataFrame) -> None:
-    bad = calls.where(F.col("outcome") != "ok").select(*rsp.CALL_COLUMNS, "outcome", "reason")
-    cycle.writer.save_any(f"quarantine-{name}", bad)
+def quarantine(cycle: Cycle) -> DataFrame:
+    """Write every unusable call of the batch, all endpoints, with its outcome and reason."""
+    landing = cycle.landing
+    cols = [*rsp.CALL_COLUMNS, "outcome", "reason"]
+    calls = landing.rating.select(*cols).unionByName(landing.standings.select(*cols)).unionByName(
+        landing.status.select(*cols)
+    )
+    return cycle.writer.save_any("quarantine", calls.where(F.col("outcome") != "ok"))
 
 
 def _log(cycle: Cycle, source: str, processed: int, failed: int) -> None:
@@ -223,66 +245,65 @@ def _seen_handles(rows: DataFrame) -> DataFrame:
 
 
 def _standings_path(cycle: Cycle, state: State, contest_ids: DataFrame, roster, path: str, fallback) -> State:
-    """Load one standings path: users, contests and results for the chosen contests."""
+    """Plan one standings path: users, contests and results for the chosen contests (unwritten)."""
     calls = cycle.landing.standings
     first = st.earliest_usable(calls, contest_ids)
     credited = st.credited_rows(first)
     if roster is not None:
         credited = credited.join(roster.select("handle"), "handle", "left_semi")
-    credited = credited.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flat = st.pair_results(credited, ["contest_id", "row_pos", "handle", "display_name", "poll_id", "fetched_at"])
-        empty = flat.limit(0).withColumn("path", F.lit(path))
-        updates = st.combine_standings(empty, flat.withColumn("path", F.lit(path)))
-        chosen = (
-            st.with_contest_id(calls)
-            .join(contest_ids.select("contest_id").distinct(), "contest_id", "left_semi")
-            .drop("contest_id")
-        )
-        dims = st.contest_dimension(chosen, fallback)
-        users = cycle.writer.save("users", upsert_users(state.users, _seen_handles(credited), cycle.as_of))
-        contests = cycle.writer.save("contests", upsert_contests(state.contests, dims))
-        results = cycle.writer.save("problem_results", upsert_results(state.problem_results, updates, cycle.as_of))
-    finally:
-        credited.unpersist()
-    return replace(state, users=users, contests=contests, problem_results=results)
+    flat = st.pair_results(credited, ["contest_id", "row_pos", "handle", "display_name", "poll_id", "fetched_at"])
+    empty = flat.limit(0).withColumn("path", F.lit(path))
+    updates = st.combine_standings(empty, flat.withColumn("path", F.lit(path)))
+    chosen = (
+        st.with_contest_id(calls)
+        .join(contest_ids.select("contest_id").distinct(), "contest_id", "left_semi")
+        .drop("contest_id")
+    )
+    dims = st.contest_dimension(chosen, fallback)
+    return state.change(
+        users=upsert_users(state.users, _seen_handles(credited), cycle.as_of),
+        contests=upsert_contests(state.contests, dims),
+        problem_results=upsert_results(state.problem_results, updates, cycle.as_of),
+    )
+
 
+def _hold(cycle: Cycle, df: DataFrame) -> DataFrame:
+    """Keep a small derived set for the rest of the cycle (released with the landing)."""
+    return cycle.landing.hold(df)
 
-def roster_standings_job(cycle: Cycle, state: State) -> State:
+
+def roster_standings_job(cycle: Cycle, state: State, write: bool = True) -> State:
     """Discover contests from tracked histories and load new ones for tracked handles."""
     discovered = dim.discover_contests(cycle.landing.rating, cycle.roster)
-    new = dim.new_contests(discovered, state.contests)
-    new = cycle.writer.save_any("new-contests", new)
+    new = _hold(cycle, dim.new_contests(discovered, state.contests))
     attempted = new.count()
     failed = _failed_calls(cycle.landing.standings, new)
-    _quarantine(cycle, "standings", cycle.landing.standings)
     state = _standings_path(cycle, state, new, cycle.roster, st.ROSTER_PATH, discovered)
     _log(cycle, ROSTER_SOURCE, attempted, failed)
-    return state
+    return cycle.writer.settle(state) if write else state
 
 
-def listed_standings_job(cycle: Cycle, state: State) -> State:
+def listed_standings_job(cycle: Cycle, state: State, write: bool = True) -> State:
     """Load the listed contests' standings for every participant; these rows win."""
     listed_rows = cycle.listed.count()
     ids = cycle.listed.select("contest_id").distinct()
     failed = _failed_calls(cycle.landing.standings, ids)
     state = _standings_path(cycle, state, ids, None, st.LISTED_PATH, None)
     _log(cycle, LISTED_SOURCE, listed_rows, failed)
-    return state
+    return cycle.writer.settle(state) if write else state
 
 
 def backfill_job(cycle: Cycle, state: State) -> State:
-    results = cycle.writer.save("problem_results", backfill_scores(state.problem_results, cycle.policy))
-    return replace(state, problem_results=results)
+    """Score solved results still at zero; writes every table the standings paths changed."""
+    return cycle.writer.settle(state.change(problem_results=backfill_scores(state.problem_results, cycle.policy)))
 
 
 def ingest_submissions_job(cycle: Cycle, state: State) -> State:
     """Land accepted tracked submissions from the pages the stop rule keeps, once per id."""
     status = cycle.landing.status
-    _quarantine(cycle, "status", status)
     kept = subs.kept_page_calls(status)
     sightings = subs.accepted_sightings(kept, cycle.roster)
-    accepted = cycle.writer.save_any("accepted", subs.accepted_submissions(sightings))
+    accepted = _hold(cycle, subs.accepted_submissions(sightings))
     newcomers = dim.new_users(dim.first_spellings(dim.submission_sightings(sightings)), state.users)
     users = cycle.writer.save("users", upsert_users(state.users, newcomers, cycle.as_of))
     submissions = cycle.writer.save("submissions", upsert_submissions(state.submissions, accepted))
@@ -297,11 +318,13 @@ def rerank_job(cycle: Cycle, state: State) -> State:
     touched = cycle.touched
     scoped = state.submissions.join(touched.select("contest_id", "problem_index"), ["contest_id", "problem_index"], "left_semi")
     ranks = solve_ranks(scoped)
-    before = state.problem_results.withColumn("_old_rank", F.col("solve_rank"))
-    after = apply_solve_ranks(before, ranks, cycle.policy)
-    written = cycle.writer.save_any("reranked", after)
-    cycle.stats["ranked_rows"] = written.where(~F.col("_old_rank").eqNullSafe(F.col("solve_rank"))).count()
-    results = cycle.writer.save("problem_results", written.select(*PROBLEM_RESULT_COLUMNS))
+    before = state.problem_results
+    results = cycle.writer.save("problem_results", apply_solve_ranks(before, ranks, cycle.policy))
+    pairs = touched.select("contest_id", "problem_index")
+    key = ["handle", "contest_id", "problem_index"]
+    old = before.join(pairs, ["contest_id", "problem_index"], "left_semi").select(*key, F.col("solve_rank").alias("_old"))
+    new = results.join(pairs, ["contest_id", "problem_index"], "left_semi").select(*key, "solve_rank")
+    cycle.stats["ranked_rows"] = new.join(old, key, "left").where(~F.col("_old").eqNullSafe(F.col("solve_rank"))).count()
     return replace(state, problem_results=results)
 
 
@@ -366,10 +389,17 @@ def run_cycle(cycle: Cycle, state: State) -> tuple[State, DataFrame]:
     """All steps in order, each on the state the previous one left."""
     if not cycle.roster_present:
         raise ValueError("the tracked-handle file yields no handle")
+    quarantine(cycle)
+    stored = state
+    state = _guarded(cycle, "roster", lambda c, s: roster_standings_job(c, s, write=False), state)
+    state = _guarded(cycle, "listed", lambda c, s: listed_standings_job(c, s, write=False), state)
+    state = _guarded(cycle, "backfill", backfill_job, state)
+    if state.pending:
+        # The combined write failed: write the standings paths alone, else keep the stored state.
+        state = _guarded(cycle, "standings", lambda c, s: c.writer.settle(s), state)
+        if state.pending:
+            state = stored
     steps = [
-        ("roster", roster_standings_job),
-        ("listed", listed_standings_job),
-        ("backfill", backfill_job),
         ("submissions", ingest_submissions_job),
         ("rerank", rerank_job),
         ("finalize", finalize_job),

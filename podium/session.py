@@ -94,3 +94,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries (files and folders) of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
