@@ -237,20 +237,43 @@ def phase_intervals(schedule: DataFrame) -> DataFrame:
     return intervals.unionByName(head)
 
 
-def current_phase(times: DataFrame, schedule: DataFrame, max_boundaries: int = 10_000) -> DataFrame:
+def _in_interval(t: Column) -> Column:
+    return (F.col("start").isNull() | (t >= F.col("start"))) & (F.col("next").isNull() | (t < F.col("next")))
+
+
+def _day(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("bigint")
+
+
+def _bucketed_phase_join(t: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Range join without broadcasting the schedule: equi-join on the UTC day.
+
+    Each closed interval is repeated once per day it touches, so a time meets
+    only the intervals of its own day.  The two open-ended intervals (before
+    the first boundary, from the last one on) are at most two rows and are
+    broadcast.
+    """
+    closed = intervals.where(F.col("start").isNotNull() & F.col("next").isNotNull())
+    spans = closed.withColumn("_day", F.explode(F.sequence(_day(F.col("start")), _day(F.col("next")))))
+    inner = t.withColumn("_day", _day(F.col("t"))).join(spans, ["_day"]).where(_in_interval(F.col("t")))
+    open_ended = intervals.where(F.col("start").isNull() | F.col("next").isNull())
+    edges = t.join(F.broadcast(open_ended), _in_interval(F.col("t")))
+    cols = ["t", "start", "phase", "next"]
+    return inner.select(*cols).unionByName(edges.select(*cols))
+
+
+def current_phase(times: DataFrame, schedule: DataFrame, max_broadcast: int = 10_000) -> DataFrame:
     """Phase in force and whole seconds to the next boundary for every distinct time ``t``.
 
-    The interval table has one row per schedule instant; it is broadcast only
-    after its size is checked, and the range condition then runs map-side.
+    The interval table has one row per schedule instant.  It is broadcast only
+    after its size is checked against ``max_broadcast``; a larger schedule is
+    range-joined through day buckets instead.
     """
     intervals = phase_intervals(schedule)
-    n = intervals.count()
-    if n > max_boundaries:
-        raise ValueError(f"schedule has {n} boundaries; more than {max_boundaries} is not a phase schedule")
     t = times.select(F.col("t")).distinct()
-    cond = (F.col("start").isNull() | (F.col("t") >= F.col("start"))) & (
-        F.col("next").isNull() | (F.col("t") < F.col("next"))
-    )
-    joined = t.join(F.broadcast(intervals), cond, "left")
+    if intervals.count() <= max_broadcast:
+        joined = t.join(F.broadcast(intervals), _in_interval(F.col("t")), "left")
+    else:
+        joined = _bucketed_phase_join(t, intervals)
     seconds = F.expr("(unix_micros(next) - unix_micros(t)) div 1000000")
     return joined.select("t", "phase", seconds.cast("bigint").alias("seconds_to_next"))
