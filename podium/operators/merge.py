@@ -37,15 +37,26 @@ def upsert(
     schema: StructType,
     insert_values: Mapping[str, Column] | None = None,
     insert_only: Sequence[str] = (),
+    scope: Sequence[str] | None = None,
 ) -> DataFrame:
     """Next state of ``target`` after applying ``updates`` (one row per key in each).
 
     ``supplied`` columns come from the update wherever one exists;
     ``insert_only`` columns come from the update for new rows only; other
     columns keep the stored value, and new rows take ``insert_values`` (or NULL).
+
+    Only stored rows whose ``scope`` columns (the key by default) occur in the
+    updates go through the merge join.  The rest are split off by an anti join
+    against the distinct update keys — broadcast by the planner when that set
+    is small, as it is for one poll — so the stored table is not shuffled.
     """
     insert_values = dict(insert_values or {})
-    t = target.select(*[F.col(c) for c in schema.fieldNames()]).withColumn("_in_t", F.lit(True))
+    scope = list(scope or keys)
+    columns = schema.fieldNames()
+    touched = updates.select(*scope).distinct()
+    passthrough = target.join(touched, scope, "left_anti").select(*columns)
+    target = target.join(touched, scope, "left_semi")
+    t = target.select(*[F.col(c) for c in columns]).withColumn("_in_t", F.lit(True))
     u_cols = list(keys) + [c for c in [*supplied, *insert_only] if c not in keys]
     u = updates.select(*[F.col(c).alias(c if c in keys else f"_u_{c}") for c in u_cols]).withColumn(
         "_in_u", F.lit(True)
@@ -66,7 +77,7 @@ def upsert(
             default = insert_values.get(c, F.lit(None))
             value = F.when(in_t, F.col(c)).otherwise(default)
         out.append(value.cast(field.dataType).alias(c))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(passthrough)
 
 
 def upsert_users(users: DataFrame, seen: DataFrame, as_of: datetime) -> DataFrame:
@@ -114,11 +125,8 @@ def upsert_results(
     join; all other contests pass through without a shuffle.  New rows get
     score 0, NULL ranks and ``computed_at = as_of``.
     """
-    touched = updates.select("contest_id").distinct()
-    in_scope = results.join(touched, "contest_id", "left_semi")
-    untouched = results.join(touched, "contest_id", "left_anti")
-    merged = upsert(
-        in_scope,
+    return upsert(
+        results,
         updates,
         ["handle", "contest_id", "problem_index"],
         list(supplied),
@@ -129,8 +137,8 @@ def upsert_results(
             "score": F.lit(0),
             "computed_at": F.lit(as_of),
         },
+        scope=["contest_id"],
     )
-    return merged.unionByName(untouched.select(*PROBLEM_RESULT_COLUMNS))
 
 
 def upsert_submissions(submissions: DataFrame, accepted: DataFrame) -> DataFrame:
