@@ -79,26 +79,32 @@ def _next_poll(*tables: DataFrame) -> int:
 
 
 def read_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked handles from the handle list: distinct, lowercased, with the first line giving each."""
     return _roster(spark, root)
 
 
 def read_contest_list(spark: SparkSession, root: str) -> DataFrame:
+    """Listed contest ids from the contest list, one per integer line, repeats kept."""
     return _listed(spark, root)
 
 
 def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed call classified as ok, failed or malformed, with the failure reason."""
     return rsp.unwrap_responses(_t(spark, root, "api_responses"))
 
 
 def scan_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per rating-history entry of every usable rating call."""
     return rsp.scan_rating_history(_t(spark, root, "api_responses"))
 
 
 def scan_standings(spark: SparkSession, root: str) -> DataFrame:
+    """One header row per usable standings call: contest fields and array sizes."""
     return rsp.scan_standings(_t(spark, root, "api_responses"))
 
 
 def scan_submission_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed submission of every usable status page, repeats across polls kept."""
     return rsp.scan_submission_pages(_t(spark, root, "api_responses"))
 
 
@@ -112,6 +118,7 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The stored run log in the current log schema, absent counts at their default."""
     return conform(_t(spark, root, "fetch_log"), "fetch_log")
 
 
@@ -119,30 +126,37 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_members(spark: SparkSession, root: str) -> DataFrame:
+    """Standings rows credited to their first listed member (lowercased handle, original spelling)."""
     return st.lead_members(_landing(spark, root).standings)
 
 
 def flatten_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Per-problem result rows of credited standings rows, results paired with problems by position."""
     return st.flatten_standings(st.credited_rows(_landing(spark, root).standings))
 
 
 def filter_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Credited standings rows of tracked handles only."""
     return dim.filter_roster(lead_members(spark, root), _roster(spark, root))
 
 
 def discover_contests(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct contests of the tracked handles' rating histories, the first-seen name winning."""
     return dim.discover_contests(_landing(spark, root).rating, _roster(spark, root))
 
 
 def new_contests(spark: SparkSession, root: str) -> DataFrame:
+    """Discovered contests that are not stored yet (stored contests are never reloaded this way)."""
     return dim.new_contests(discover_contests(spark, root), _t(spark, root, "contests"))
 
 
 def contest_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Contest rows from each contest's earliest standings header, names falling back to discovery."""
     return st.contest_dimension(_landing(spark, root).standings, discover_contests(spark, root))
 
 
 def attempt_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Wrong-attempt count per contest, handle and problem from each contest's latest usable standings."""
     return st.attempt_counts(_landing(spark, root).standings)
 
 
@@ -155,10 +169,12 @@ def _combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combine_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Both standings paths merged into one result per key, the all-participants path winning."""
     return _combined(spark, root)
 
 
 def contest_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored, discovered or listed contest id with its position and which sets hold it."""
     return dim.contest_universe(
         _t(spark, root, "contests"), discover_contests(spark, root), _listed(spark, root)
     )
@@ -168,6 +184,7 @@ def contest_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Status pages kept by the paging stop rule, per poll and contest."""
     return subs.recent_pages(_landing(spark, root).status).select(
         "poll_id", "contest_id", "page_no", "n_rows", "min_creation"
     )
@@ -178,14 +195,17 @@ def _sightings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accepted submissions by tracked lead members, taken from their earliest sighting."""
     return subs.accepted_submissions(_sightings(spark, root)).select(*subs.ACCEPTED_COLUMNS)
 
 
 def affected_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Contest problems touched by accepted tracked submissions, with their accept count."""
     return subs.affected_problems(accepted_submissions(spark, root))
 
 
 def affected_results(spark: SparkSession, root: str) -> DataFrame:
+    """Stored results of the touched contest problems, whatever their handle or age."""
     return subs.affected_results(_t(spark, root, "problem_results"), affected_problems(spark, root)).select(
         *rk.PROBLEM_RESULT_COLUMNS
     )
@@ -202,10 +222,12 @@ def _seen_handles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_users(spark: SparkSession, root: str) -> DataFrame:
+    """Handles seen in this batch that are not stored users, with their first-seen spelling."""
     return dim.new_users(_seen_handles(spark, root), _t(spark, root, "users"))
 
 
 def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted tracked submissions with stored user and contest attributes; unknown keys dropped."""
     return dim.resolve_dimensions(
         accepted_submissions(spark, root), _t(spark, root, "users"), _t(spark, root, "contests")
     )
@@ -215,10 +237,12 @@ def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_results(spark: SparkSession, root: str) -> DataFrame:
+    """The default policy's score for every stored result."""
     return rk.score_results(_t(spark, root, "problem_results"), DEFAULT_POLICY)
 
 
 def backfill_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stored results with solved rows still at zero scored; written as the next state."""
     out = rk.backfill_scores(_t(spark, root, "problem_results"), DEFAULT_POLICY)
     return _write(spark, "backfill_scores", out, "problem_results", "contest_id")
 
@@ -231,20 +255,24 @@ def rescore_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def solve_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Finishing position of each tracked user's first accept per contest problem."""
     return rk.solve_ranks(_t(spark, root, "submissions"))
 
 
 def apply_solve_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored results with solve ranks from all stored accepts written in and rescored (next state)."""
     ranks = rk.solve_ranks(_t(spark, root, "submissions"))
     out = rk.apply_solve_ranks(_t(spark, root, "problem_results"), ranks, DEFAULT_POLICY)
     return _write(spark, "apply_solve_ranks", out, "problem_results", "contest_id")
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Total score and solved count per stored user across all contests."""
     return rk.leaderboard(_t(spark, root, "users"), _t(spark, root, "problem_results"))
 
 
 def leaderboard_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct global rank per stored user by total score, highest first, ties by handle."""
     return rk.leaderboard_ranks(leaderboard(spark, root)).select("handle", "rank", "total_score", "problems_solved")
 
 
@@ -257,6 +285,7 @@ def leaderboard_from_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Solved results of touched problems with wrong counts refreshed from the latest standings (next state)."""
     landing = _landing(spark, root)
     fetched = st.with_contest_id(rsp.usable(landing.standings)).select("contest_id")
     out = rk.refresh_attempts(
@@ -270,6 +299,7 @@ def refresh_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One-row comparison of results before and after backfill and rank application."""
     before = _t(spark, root, "problem_results").select(
         *rk.PROBLEM_RESULT_COLUMNS,
         F.col("score").alias("_old_score"),
@@ -285,21 +315,25 @@ def scoring_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_users(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Stored users after merging every handle seen in the batch; creation times survive (next state)."""
     out = merge.upsert_users(_t(spark, root, "users"), _seen_handles(spark, root), as_of)
     return _write(spark, "upsert_users", out, "users")
 
 
 def upsert_contests(spark: SparkSession, root: str) -> DataFrame:
+    """Stored contests after merging contest rows built from standings (written as the next state)."""
     out = merge.upsert_contests(_t(spark, root, "contests"), contest_dimension(spark, root))
     return _write(spark, "upsert_contests", out, "contests")
 
 
 def upsert_results(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Stored results after merging both standings paths, touching only the supplied columns (next state)."""
     out = merge.upsert_results(_t(spark, root, "problem_results"), _combined(spark, root), as_of)
     return _write(spark, "upsert_results", out, "problem_results", "contest_id")
 
 
 def upsert_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored submissions after merging accepted tracked submissions once per id (next state)."""
     out = merge.upsert_submissions(_t(spark, root, "submissions"), accepted_submissions(spark, root))
     return _write(spark, "upsert_submissions", out, "submissions")
 
@@ -322,6 +356,7 @@ def upsert_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_snapshot(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF, poll_id: int | None = None) -> DataFrame:
+    """Stored snapshots plus this run's full ranked board under the next poll id."""
     stored = _t(spark, root, "leaderboard_snapshots")
     poll = poll_id if poll_id is not None else _next_poll(stored)
     board = rk.leaderboard_ranks(leaderboard(spark, root))
@@ -405,6 +440,7 @@ def purge_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """True per-contest counts for the landed batch: standings rows, matches, results, pages, ingests, failures."""
     landing = _landing(spark, root)
     call_cols = [*rsp.CALL_COLUMNS, "outcome"]
     calls = landing.standings.select(*call_cols).unionByName(landing.status.select(*call_cols))
@@ -417,35 +453,43 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and overall status per stored run; only standings failures make a run an error."""
     return rep.run_summary(_t(spark, root, "fetch_log"))
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the stored schema's key, not-null, reference and enumeration rules."""
     names = ["users", "contests", "problem_results", "submissions", "fetch_log", "leaderboard_snapshots", "contest_schedule"]
     return rep.audit_constraints({n: _t(spark, root, n) for n in names})
 
 
 def prediction_tallies(spark: SparkSession, root: str) -> DataFrame:
+    """One row per prediction option with its votes, the question total and its share."""
     return rep.prediction_tallies(_t(spark, root, "predictions"))
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored user's rank and total over snapshots, with the change since the previous one."""
     return hist.rank_history(_t(spark, root, "leaderboard_snapshots"), _t(spark, root, "users"))
 
 
 def rank_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Users present in the two latest snapshot polls with their rank and total in each."""
     return hist.rank_movers(_t(spark, root, "leaderboard_snapshots"))
 
 
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The newest ten run-log rows formatted for display."""
     return rep.recent_runs(_t(spark, root, "fetch_log"), 10)
 
 
 def announcement_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Announcements in ticker order: pinned first, then newest first."""
     return rep.announcement_feed(_t(spark, root, "announcements"))
 
 
 def current_phase(spark: SparkSession, root: str) -> DataFrame:
+    """Phase in force and seconds to the next boundary at every distinct landed call time."""
     times = _t(spark, root, "api_responses").select(F.col("fetched_at").alias("t"))
     return rep.current_phase(times, _t(spark, root, "contest_schedule"))
 
@@ -474,6 +518,7 @@ def _finish(cycle: jobs.Cycle, state: jobs.State) -> jobs.State:
 
 
 def roster_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle step: load new contests' standings for tracked handles; returns the next results."""
     cycle, state = _cycle(spark, root, "roster_standings_job", as_of)
     jobs.quarantine(cycle)
     state = jobs.roster_standings_job(cycle, state)
@@ -481,6 +526,7 @@ def roster_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_A
 
 
 def listed_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle steps: both standings paths, the listed one winning; returns the next results."""
     cycle, state = _cycle(spark, root, "listed_standings_job", as_of)
     state = jobs.roster_standings_job(cycle, state, write=False)
     state = jobs.listed_standings_job(cycle, state)
@@ -488,6 +534,7 @@ def listed_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_A
 
 
 def ingest_submissions_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle step: land accepted tracked submissions once per id; returns the next submissions."""
     cycle, state = _cycle(spark, root, "ingest_submissions_job", as_of)
     jobs.quarantine(cycle)
     state = jobs.ingest_submissions_job(cycle, state)
@@ -495,6 +542,7 @@ def ingest_submissions_job(spark: SparkSession, root: str, as_of: datetime = RUN
 
 
 def rerank_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle steps: ingest, then re-rank touched problems and rescore; returns the next results."""
     cycle, state = _cycle(spark, root, "rerank_job", as_of)
     state = jobs.ingest_submissions_job(cycle, state)
     state = jobs.rerank_job(cycle, state)
@@ -502,6 +550,7 @@ def rerank_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> D
 
 
 def finalize_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle steps: ingest, rerank, then refresh wrong counts from the latest standings; returns the next results."""
     cycle, state = _cycle(spark, root, "finalize_job", as_of)
     state = jobs.ingest_submissions_job(cycle, state)
     state = jobs.rerank_job(cycle, state)
@@ -510,6 +559,7 @@ def finalize_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) ->
 
 
 def publish_leaderboard_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Cycle step: rank the board and append it as this run's snapshot; returns the board."""
     cycle, state = _cycle(spark, root, "publish_leaderboard_job", as_of)
     state, board = jobs.publish_leaderboard_job(cycle, state)
     _finish(cycle, state)
@@ -517,6 +567,7 @@ def publish_leaderboard_job(spark: SparkSession, root: str, as_of: datetime = RU
 
 
 def run_cycle(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """One full fetch-and-score cycle over the landed batch; returns the published board."""
     cycle, state = _cycle(spark, root, "run_cycle", as_of)
     try:
         _, board = jobs.run_cycle(cycle, state)
