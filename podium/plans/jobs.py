@@ -35,6 +35,7 @@ from podium.operators import dimensions as dim
 from podium.operators import standings as st
 from podium.operators import submissions as subs
 from podium.operators.history import normalise_log, snapshot_rows
+from podium.operators import merge
 from podium.operators.merge import upsert_contests, upsert_results, upsert_submissions, upsert_users
 from podium.operators.ranking import (
     PROBLEM_RESULT_COLUMNS,
@@ -184,6 +185,8 @@ class Cycle:
     log_entries: list[tuple[str, str, int, str | None]] = field(default_factory=list)
     stats: dict[str, int] = field(default_factory=dict)
     failed_steps: list[str] = field(default_factory=list)
+    # Standings paths planned but not yet merged into the state.
+    standings_parts: list = field(default_factory=list)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -244,25 +247,63 @@ def _seen_handles(rows: DataFrame) -> DataFrame:
     )
 
 
-def _standings_path(cycle: Cycle, state: State, contest_ids: DataFrame, roster, path: str, fallback) -> State:
-    """Plan one standings path: users, contests and results for the chosen contests (unwritten)."""
+@dataclass(frozen=True)
+class StandingsUpdates:
+    """What one standings path supplies: seen spellings, contest rows and result rows."""
+
+    seen: DataFrame
+    dims: DataFrame
+    results: DataFrame
+
+
+def _standings_updates(cycle: Cycle, contest_ids: DataFrame, roster, path: str, fallback) -> StandingsUpdates:
+    """Plan one standings path over each chosen contest's earliest usable response."""
     calls = cycle.landing.standings
     first = st.earliest_usable(calls, contest_ids)
     credited = st.credited_rows(first)
     if roster is not None:
         credited = credited.join(roster.select("handle"), "handle", "left_semi")
+    credited = _hold(cycle, credited)
     flat = st.pair_results(credited, ["contest_id", "row_pos", "handle", "display_name", "poll_id", "fetched_at"])
-    empty = flat.limit(0).withColumn("path", F.lit(path))
-    updates = st.combine_standings(empty, flat.withColumn("path", F.lit(path)))
     chosen = (
         st.with_contest_id(calls)
         .join(contest_ids.select("contest_id").distinct(), "contest_id", "left_semi")
         .drop("contest_id")
     )
-    dims = st.contest_dimension(chosen, fallback)
+    return StandingsUpdates(
+        seen=_seen_handles(credited),
+        dims=st.contest_dimension(chosen, fallback),
+        results=flat.withColumn("path", F.lit(path)),
+    )
+
+
+def _ranked_union(parts: list[DataFrame], key: str) -> DataFrame:
+    """One row per ``key``; a later part wins over an earlier one."""
+    tagged = [df.withColumn("_part", F.lit(i)) for i, df in enumerate(parts)]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionByName(df)
+    return merge.latest_per_key(union, [key], ["_part"]).drop("_part")
+
+
+def _apply_standings(cycle: Cycle, state: State) -> State:
+    """Merge every planned standings path into users, contests and results, one upsert per table.
+
+    Paths are applied as if one after the other (a later path wins on the
+    same key), but each table goes through a single merge join.
+    """
+    parts = cycle.standings_parts
+    if not parts:
+        return state
+    cycle.standings_parts = []
+    seen = _ranked_union([p.seen for p in parts], "handle")
+    dims = _ranked_union([p.dims for p in parts], "contest_id")
+    results = [p.results for p in parts]
+    updates = st.combine_standings(results[0].limit(0), results[0]) if len(results) == 1 else st.combine_standings(*results)
+    updates = _hold(cycle, updates)
     return state.change(
-        users=upsert_users(state.users, _seen_handles(credited), cycle.as_of),
-        contests=upsert_contests(state.contests, dims),
+        users=upsert_users(state.users, _hold(cycle, seen), cycle.as_of),
+        contests=upsert_contests(state.contests, _hold(cycle, dims)),
         problem_results=upsert_results(state.problem_results, updates, cycle.as_of),
     )
 
@@ -278,9 +319,9 @@ def roster_standings_job(cycle: Cycle, state: State, write: bool = True) -> Stat
     new = _hold(cycle, dim.new_contests(discovered, state.contests))
     attempted = new.count()
     failed = _failed_calls(cycle.landing.standings, new)
-    state = _standings_path(cycle, state, new, cycle.roster, st.ROSTER_PATH, discovered)
+    cycle.standings_parts.append(_standings_updates(cycle, new, cycle.roster, st.ROSTER_PATH, discovered))
     _log(cycle, ROSTER_SOURCE, attempted, failed)
-    return cycle.writer.settle(state) if write else state
+    return cycle.writer.settle(_apply_standings(cycle, state)) if write else state
 
 
 def listed_standings_job(cycle: Cycle, state: State, write: bool = True) -> State:
@@ -288,13 +329,15 @@ def listed_standings_job(cycle: Cycle, state: State, write: bool = True) -> Stat
     listed_rows = cycle.listed.count()
     ids = cycle.listed.select("contest_id").distinct()
     failed = _failed_calls(cycle.landing.standings, ids)
-    state = _standings_path(cycle, state, ids, None, st.LISTED_PATH, None)
+    cycle.standings_parts.append(_standings_updates(cycle, ids, None, st.LISTED_PATH, None))
     _log(cycle, LISTED_SOURCE, listed_rows, failed)
+    state = _apply_standings(cycle, state)
     return cycle.writer.settle(state) if write else state
 
 
 def backfill_job(cycle: Cycle, state: State) -> State:
     """Score solved results still at zero; writes every table the standings paths changed."""
+    state = _apply_standings(cycle, state)
     return cycle.writer.settle(state.change(problem_results=backfill_scores(state.problem_results, cycle.policy)))
 
 
