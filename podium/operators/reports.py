@@ -277,3 +277,39 @@ def current_phase(times: DataFrame, schedule: DataFrame, max_broadcast: int = 10
         joined = _bucketed_phase_join(t, intervals)
     seconds = F.expr("(unix_micros(next) - unix_micros(t)) div 1000000")
     return joined.select("t", "phase", seconds.cast("bigint").alias("seconds_to_next"))
+
+
+def contest_problem_stats(results: DataFrame, submissions: DataFrame, top_places: int = 3) -> DataFrame:
+    """Per contest problem: attempts, solves, bonus holders, points and the first tracked solver.
+
+    Both sides are plain aggregations (partial on the map side, so a problem
+    holding a large share of all rows is combined before the shuffle); the
+    first solver is the ``min_by`` of (time, id) over stored accepts, the
+    same order that gives solve rank 1.
+    """
+    solved = F.coalesce(F.col("solved"), F.lit(False))
+    per_problem = results.groupBy("contest_id", "problem_index").agg(
+        F.count(F.lit(1)).alias("attempted"),
+        F.count_if(solved).alias("solved"),
+        F.count_if(solved & F.col("solve_order").between(1, top_places)).alias("bonus_holders"),
+        F.avg(F.when(solved, F.col("wrong_submissions"))).alias("avg_wrong_when_solved"),
+        F.coalesce(F.sum("score"), F.lit(0)).cast(schemas.TOTAL).alias("total_points"),
+    )
+    first = submissions.groupBy("contest_id", "problem_index").agg(
+        F.min_by(F.struct("handle", "creation_time_seconds"), F.struct("creation_time_seconds", "id")).alias("_f"),
+        F.count_distinct("handle").alias("accepted_handles"),
+    )
+    joined = per_problem.join(first, ["contest_id", "problem_index"], "left")
+    return joined.select(
+        "contest_id",
+        "problem_index",
+        "attempted",
+        "solved",
+        F.try_divide(F.col("solved").cast("double"), F.col("attempted").cast("double")).alias("solve_rate"),
+        "avg_wrong_when_solved",
+        "bonus_holders",
+        "total_points",
+        F.coalesce(F.col("accepted_handles"), F.lit(0)).cast("bigint").alias("accepted_handles"),
+        F.col("_f.handle").alias("first_solver"),
+        F.col("_f.creation_time_seconds").alias("first_solve_seconds"),
+    )

@@ -478,6 +478,11 @@ def rank_movers(spark: SparkSession, root: str) -> DataFrame:
     return hist.rank_movers(_t(spark, root, "leaderboard_snapshots"))
 
 
+def contest_problem_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored contest problem: attempts, solves, solve rate, bonus holders, points and first tracked solver."""
+    return rep.contest_problem_stats(_t(spark, root, "problem_results"), _t(spark, root, "submissions"))
+
+
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:
     """The newest ten run-log rows formatted for display."""
     return rep.recent_runs(_t(spark, root, "fetch_log"), 10)
