@@ -27,7 +27,7 @@ from podium.operators import reports as rep
 from podium.operators import standings as st
 from podium.operators import submissions as subs
 from podium.plans import jobs
-from podium.session import join_path, new_run_dir
+from podium.session import checkpoint_root, join_path, new_run_dir
 from podium.sources import lists, responses as rsp
 from podium.sources.tables import conform_schema as conform, load_table, read_table as scan_table
 
@@ -440,16 +440,28 @@ def purge_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
-    """True per-contest counts for the landed batch: standings rows, matches, results, pages, ingests, failures."""
-    landing = _landing(spark, root)
-    call_cols = [*rsp.CALL_COLUMNS, "outcome"]
-    calls = landing.standings.select(*call_cols).unionByName(landing.status.select(*call_cols))
-    return rep.ingest_stats(
-        calls,
-        st.earliest_usable(landing.standings),
-        _combined(spark, root),
-        accepted_submissions(spark, root),
+    """True per-contest counts for the landed batch: standings rows, matches, results, pages, ingests, failures.
+
+    Five branches of this report read the standings and status calls, so each
+    endpoint's bodies are parsed once and checkpointed to the session's shared
+    checkpoint folder; every branch then reads the parsed rows.
+    """
+    checkpoint_root(spark)
+    raw = _t(spark, root, "api_responses")
+    standings = rsp.parse_calls(raw, rsp.STANDINGS).checkpoint(eager=True)
+    status = rsp.parse_calls(raw, rsp.STATUS).checkpoint(eager=True)
+    rating = rsp.parse_calls(raw, rsp.RATING)
+    roster = _roster(spark, root)
+    discovered = dim.discover_contests(rating, roster)
+    new = dim.new_contests(discovered, _t(spark, root, "contests"))
+    combined = st.combine_standings(
+        st.path_results(standings, new, roster, st.ROSTER_PATH),
+        st.path_results(standings, _listed(spark, root), None, st.LISTED_PATH),
     )
+    accepted = subs.accepted_submissions(subs.accepted_sightings(status, roster))
+    call_cols = [*rsp.CALL_COLUMNS, "outcome"]
+    calls = standings.select(*call_cols).unionByName(status.select(*call_cols))
+    return rep.ingest_stats(calls, st.earliest_usable(standings), combined, accepted)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
