@@ -347,7 +347,7 @@ def ingest_submissions_job(cycle: Cycle, state: State) -> State:
     kept = subs.kept_page_calls(status)
     sightings = subs.accepted_sightings(kept, cycle.roster)
     accepted = _hold(cycle, subs.accepted_submissions(sightings))
-    newcomers = dim.new_users(dim.first_spellings(dim.submission_sightings(sightings)), state.users)
+    newcomers = _hold(cycle, dim.new_users(dim.first_spellings(dim.submission_sightings(sightings)), state.users))
     users = cycle.writer.save("users", upsert_users(state.users, newcomers, cycle.as_of))
     submissions = cycle.writer.save("submissions", upsert_submissions(state.submissions, accepted))
     count = accepted.count()
