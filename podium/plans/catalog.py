@@ -537,7 +537,7 @@ def _finish(cycle: jobs.Cycle, state: jobs.State) -> jobs.State:
 def roster_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Cycle step: load new contests' standings for tracked handles; returns the next results."""
     cycle, state = _cycle(spark, root, "roster_standings_job", as_of)
-    jobs.quarantine(cycle)
+    jobs.quarantine(cycle, (rsp.RATING, rsp.STANDINGS))
     state = jobs.roster_standings_job(cycle, state)
     return _finish(cycle, state).problem_results
 
@@ -553,7 +553,7 @@ def listed_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_A
 def ingest_submissions_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Cycle step: land accepted tracked submissions once per id; returns the next submissions."""
     cycle, state = _cycle(spark, root, "ingest_submissions_job", as_of)
-    jobs.quarantine(cycle)
+    jobs.quarantine(cycle, (rsp.STATUS,))
     state = jobs.ingest_submissions_job(cycle, state)
     return _finish(cycle, state).submissions
 

@@ -217,13 +217,15 @@ def _failed_calls(calls: DataFrame, contest_ids: DataFrame) -> int:
     return scoped.where(F.col("outcome") != "ok").count()
 
 
-def quarantine(cycle: Cycle) -> DataFrame:
-    """Write every unusable call of the batch, all endpoints, with its outcome and reason."""
+def quarantine(cycle: Cycle, endpoints: tuple[str, ...] = (rsp.RATING, rsp.STANDINGS, rsp.STATUS)) -> DataFrame:
+    """Write every unusable call of the batch to the given endpoints, with its outcome and reason."""
     landing = cycle.landing
+    views = {rsp.RATING: landing.rating, rsp.STANDINGS: landing.standings, rsp.STATUS: landing.status}
     cols = [*rsp.CALL_COLUMNS, "outcome", "reason"]
-    calls = landing.rating.select(*cols).unionByName(landing.standings.select(*cols)).unionByName(
-        landing.status.select(*cols)
-    )
+    calls = None
+    for endpoint in endpoints:
+        part = views[endpoint].select(*cols)
+        calls = part if calls is None else calls.unionByName(part)
     return cycle.writer.save_any("quarantine", calls.where(F.col("outcome") != "ok"))
 
 
