@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium import schemas
-from podium.operators.ranking import PROBLEM_RESULT_COLUMNS
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
