@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import fingerprints, mixing, packing, quality, secret_scan, sharding
+from podium.llm import fingerprints, line_dedup, mixing, neighbours, ngram_join, packing, quality, repeats, secret_scan, sharding
 from podium.llm.shared import numbered, settled
 
 
@@ -30,6 +30,27 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, how many lines it has and which of them nearly repeat an earlier line of the corpus."""
+    docs = _table(spark, tables_dir, "documents")
+    marks = line_dedup.removed_lines(docs).select(F.struct("doc_id", "text_hash").alias("of"), "removed")
+    rows = docs.select(
+        "doc_id",
+        F.struct("doc_id", F.xxhash64("text")).alias("id"),
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+    )
+    removed = F.coalesce("removed", F.expr("cast(array() as array<int>)"))
+    return rows.join(marks, F.col("id").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"), F.size(removed).cast("long").alias("n_removed"), removed.alias("removed")
+    )
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors found for every vector whose id is divisible by 20."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.search(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
 def _edited(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, text, edited_text, next_id, next_hash``: the last quarter replaced by the next document's start.
 
@@ -107,6 +128,17 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def join_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of each document under links of at least 0.9 between sets of three-word shingles."""
+    return ngram_join.join_near_copies(_table(spark, tables_dir, "documents"), words=3, similarity=0.9)
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document, as sizes and a digest, without strings of 100 bytes that came before."""
+    left = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document by rules fitted to four fifths of the labels; ``held_out`` marks the other fifth."""
     statistics = settled(quality.text_statistics(_table(spark, tables_dir, "documents")))

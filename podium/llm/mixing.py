@@ -150,3 +150,15 @@ def mix_sources(
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies", "taken")
     )
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), ceiling: int = 3, seed: int = 11) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
+    mixed = mix_sources(docs, weights, ceiling, seed).filter("copies > 0")
+    key = F.struct("doc_id", "source", "text_hash")
+    plan = mixed.select(key.alias("of"), "copies").dropDuplicates(["of"])
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.struct("doc_id", "source", F.xxhash64("text")).alias("id")
+    )
+    taken = rows.join(plan, F.col("id").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

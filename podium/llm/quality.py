@@ -35,15 +35,15 @@ STATISTICS = (
 Bound = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the columns :data:`STATISTICS` of each row; null text counts as empty.
+def text_statistics(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key`` and the columns :data:`STATISTICS` of each row; null text counts as empty.
 
     ``characters`` and ``words`` are counts, ``word_length`` is a mean, the
     others are shares of all words, lines or characters.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
-        F.col("doc_id"), text.alias("text"), F.split(text, r"\s+").alias("words"), F.split(text, "\n").alias("lines")
+        key, text.alias("text"), F.split(text, r"\s+").alias("words"), F.split(text, "\n").alias("lines")
     )
     characters = F.greatest(F.length("text"), F.lit(1))
     words, lines = F.size("words"), F.size("lines")
@@ -52,7 +52,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.regexp_count("text", F.lit(pattern)) / characters
 
     return split.select(
-        "doc_id",
+        key,
         F.length("text").cast("double").alias("characters"),
         words.cast("double").alias("words"),
         (characters / words).alias("word_length"),
@@ -132,3 +132,11 @@ def fit_quality_rules(
     )
     weighted = zip(fitted.coefficients.toArray().tolist(), found, strict=True)
     return QualityRules(float(fitted.intercept), tuple((w, r) for w, r in weighted if w))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """Rows of ``docs`` that rules fitted to ``labels`` score at ``least`` or better, unchanged."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rules = fit_quality_rules(text_statistics(labelled), labels)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return text_statistics(rows, "row").filter(rules.score() >= least).select("row.*")
