@@ -1,4 +1,4 @@
-"""Connected components of an edge table, by contraction."""
+"""Connected components of an edge table, by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
@@ -8,28 +8,34 @@ from pyspark.sql import functions as F
 from podium.llm.shared import settled
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest node among it and its neighbours."""
+    near = edges.union(edges.select("b", "a"))
+    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")).withColumnRenamed("a", "of")
+    return near.filter("b > a").join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "of")
+    tied = edges.join(least, F.col("a") == F.col("of"))
+    return tied.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``edges`` (``a, b`` bigint); nodes of a component share one root.
+    """``node, root`` for every node of ``edges`` (``a, b`` bigint); ``root`` is the component's smallest node.
 
-    Each turn, every node joins whichever of itself and its neighbours a random
-    order puts first, and the joined nodes become one.  Turns grow with the
-    logarithm of the component sizes.  Only edges between nodes still apart remain.
+    Steps grow with the logarithm of the component sizes, and no step gathers a component.
     """
-    edges = settled(edges.filter("a != b").distinct())
-    both = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels, turn = settled(both.withColumn("root", F.col("node"))), 0
-    while edges.limit(1).count():
-        order = F.xxhash64("near", F.lit(turn))
-        near = edges.select("a", F.col("b").alias("near")).union(edges.select("b", "a"))
-        near = near.union(near.select("a", "a"))
-        first = settled(near.groupBy("a").agg(F.min_by("near", order).alias("to")).withColumnRenamed("a", "from"))
-        labels = settled(
-            labels.join(first, F.col("root") == F.col("from"), "left").select(
-                "node", F.coalesce("to", "root").alias("root")
-            )
-        )
-        moved = edges.join(first, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
-        moved = moved.join(first, F.col("b") == F.col("from")).select("a", F.col("to").alias("b"))
-        moved = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, turn = settled(moved.filter("a != b").distinct()), turn + 1
-    return labels
+    both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    alone = settled(both.filter("a = b").distinct())
+    edges, before = settled(both.filter("a > b").distinct()), None
+    while True:
+        sign = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if sign == before:
+            break
+        before = sign
+        edges = settled(_small_star(_large_star(edges)).filter("a > b").distinct())
+    rooted = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = edges.select("b", "b").union(alone.join(edges, alone["a"] == edges["a"], "left_anti"))
+    return rooted.union(roots.distinct())
