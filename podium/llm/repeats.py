@@ -64,24 +64,26 @@ def _text(text: str | None) -> bytes:
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-            at, hashes = anchors(_text(text))
-            if len(at):
-                rows = pd.DataFrame({"anchor": hashes.view(np.int64), "at": at.astype(np.int32)})
-                yield rows.assign(doc_id=doc_id, text_hash=text_hash).astype({"doc_id": "Int64"})
+        found = [anchors(_text(text)) for text in batch["text"]]
+        counts = [len(at) for at, _ in found]
+        rows = batch[["doc_id", "text_hash"]].astype({"doc_id": "Int64"})
+        yield rows.iloc[np.repeat(np.arange(len(rows)), counts)].assign(
+            at=np.concatenate([at for at, _ in found]), anchor=np.concatenate([h for _, h in found]).view(np.int64)
+        )
 
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around each shared anchor, and how many of them lie before it."""
     for batch in batches:
+        rows = []
         for doc_id, text_hash, text, marks in zip(*[batch[c] for c in ("doc_id", "text_hash", "text", "marks")], strict=True):
             data = _text(text)
-            rows = [
-                (m["anchor"], m["parts"], m["at"], min(m["at"], STARTS - 1), data[max(0, m["at"] - STARTS + 1) : m["at"] + LENGTH])
-                for m in marks
-            ]
-            out = pd.DataFrame(rows, columns=["anchor", "parts", "at", "before", "bytes"])
-            yield out.assign(doc_id=doc_id, text_hash=text_hash).astype({"doc_id": "Int64"})
+            for m in marks:
+                at = m["at"]
+                begin = max(0, at - STARTS + 1)
+                rows.append((m["anchor"], m["parts"], at, at - begin, data[begin : at + LENGTH], doc_id, text_hash))
+        names = ["anchor", "parts", "at", "before", "bytes", "doc_id", "text_hash"]
+        yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
 
 def _window_hashes(before: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,9 +138,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     found = texts.mapInPandas(_anchor_rows, "anchor long, at int, doc_id long, text_hash long")
-    count = F.count("*").over(Window.partitionBy("anchor"))
+    # Of equal texts, only the first is looked into; the others repeat it from end to end.
+    firsts = texts.groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"))
+    firsts = settled(firsts.withColumnRenamed("text_hash", "hash"))
+    same_text = F.col("text_hash").eqNullSafe(F.col("hash"))
+    is_first = F.struct("doc_id").eqNullSafe(F.col("first"))
+    anchor, place = Window.partitionBy("anchor"), F.struct("text_hash", "at")
     mark = F.struct("anchor", F.ceil(F.col("count") / GROUP).cast("int").alias("parts"), "at")
-    shared = found.withColumn("count", count).filter("count > 1").groupBy("doc_id", "text_hash")
+    shared = (
+        found.withColumn("count", F.count("*").over(anchor))
+        .withColumn("several", F.min(place).over(anchor) != F.max(place).over(anchor))
+        .filter("several")
+        .join(firsts, same_text & is_first, "left_semi")
+        .groupBy("doc_id", "text_hash")
+    )
     shared = settled(shared.agg(F.collect_set(mark).alias("marks")))
     total = shared.agg(F.coalesce(F.sum(F.size("marks")), F.lit(0))).first()[0]
     marked = texts.join(
@@ -154,7 +167,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     several = spans.filter("string is not null")
     first = several.groupBy("string").agg(F.min(place).alias("first"))
     across = several.join(first, "string").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash", "begin", "end")
-    spans = spans.filter("string is null").select("doc_id", "text_hash", "begin", "end").union(across)
+    size = F.octet_length("text").alias("end")
+    copies = texts.select("doc_id", "text_hash", F.lit(0).alias("begin"), size).filter(F.col("end") >= LENGTH)
+    copies = copies.join(firsts, same_text & ~is_first, "left_semi")
+    spans = spans.filter("string is null").select("doc_id", "text_hash", "begin", "end").union(across).union(copies)
     return spans.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 
 
