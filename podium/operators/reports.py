@@ -289,7 +289,7 @@ def contest_problem_stats(results: DataFrame, submissions: DataFrame, top_places
     """
     solved = F.coalesce(F.col("solved"), F.lit(False))
     per_problem = results.groupBy("contest_id", "problem_index").agg(
-        F.count(F.lit(1)).alias("attempted"),
+        F.count_if(solved | (F.col("wrong_submissions") > 0)).alias("attempted"),
         F.count_if(solved).alias("solved"),
         F.count_if(solved & F.col("solve_order").between(1, top_places)).alias("bonus_holders"),
         F.avg(F.when(solved, F.col("wrong_submissions"))).alias("avg_wrong_when_solved"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
-from podium.functions.scoring import DEFAULT_POLICY
+from podium.functions.scoring import DEFAULT_POLICY, ScoringPolicy
 from podium.operators import dimensions as dim
 from podium.operators import history as hist
 from podium.operators import merge
@@ -136,8 +136,8 @@ def flatten_standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_roster(spark: SparkSession, root: str) -> DataFrame:
-    """Credited standings rows of tracked handles only."""
-    return dim.filter_roster(lead_members(spark, root), _roster(spark, root))
+    """Credited standings rows of tracked handles only; none when no handle is tracked."""
+    return dim.filter_roster(lead_members(spark, root), lists.roster_handles(_t(spark, root, "list_files")))
 
 
 def discover_contests(spark: SparkSession, root: str) -> DataFrame:
@@ -247,11 +247,11 @@ def backfill_scores(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, "backfill_scores", out, "problem_results", "contest_id")
 
 
-def rescore_all(spark: SparkSession, root: str) -> DataFrame:
-    """Old and new score per result; the rescored table is written as the next state."""
+def rescore_all(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Old score and score under ``policy`` per result; the rescored table is written as the next state."""
     results = _t(spark, root, "problem_results")
-    _write(spark, "rescore_all", rk.rescore_table(results, DEFAULT_POLICY), "problem_results", "contest_id")
-    return rk.rescore_all(results, DEFAULT_POLICY)
+    _write(spark, "rescore_all", rk.rescore_table(results, policy), "problem_results", "contest_id")
+    return rk.rescore_all(results, policy)
 
 
 def solve_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -395,11 +395,12 @@ def append_run_log(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF)
 
 
 def append_engagement(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
-    """Re-posts every announcement as a new unpinned row and records edited votes.
+    """Re-posts every announcement, asks every question again and records edited votes.
 
-    New announcements omit ``pinned`` and ``created_at`` (the defaults apply);
-    vote edits give every question's options one more vote each.  Returns the
-    announcements table after the append.
+    New announcements omit ``pinned`` and ``created_at``, new questions ``closed``
+    and ``sort_order`` (the defaults apply); vote edits give every option of the
+    old questions one more vote.  Both tables are written; the announcements
+    are returned.
     """
     ann = _t(spark, root, "announcements")
     new_ann = ann.select(F.concat(F.lit("Reminder: "), F.col("body")).alias("body"))
@@ -409,7 +410,12 @@ def append_engagement(spark: SparkSession, root: str, as_of: datetime = RUN_AS_O
         "question",
         F.transform("options", lambda o: F.struct(o["label"].alias("label"), (F.coalesce(o["votes"], F.lit(0)) + 1).alias("votes"))).alias("options"),
     )
-    _write(spark, "predictions", hist.replace_prediction_options(preds, edits), "predictions")
+    asked = preds.select(
+        F.concat(F.lit("Again: "), F.col("question")).alias("question"),
+        F.transform("options", lambda o: F.struct(o["label"].alias("label"), F.lit(0).alias("votes"))).alias("options"),
+    )
+    edited = hist.replace_prediction_options(preds, edits)
+    _write(spark, "predictions", hist.append_engagement(edited, asked, "predictions", as_of), "predictions")
     return announcements
 
 
@@ -593,8 +599,3 @@ def run_cycle(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> Da
     return board
 
 
-def poll_as_of(raw: DataFrame) -> DataFrame:
-    """Each landed poll with its latest call time (the time its cycle runs as)."""
-    return raw.groupBy("poll_id").agg(F.max("fetched_at").alias("as_of"))
-
-

@@ -1,7 +1,7 @@
 -- Per stored contest problem: attempts, solves, solve rate, bonus holders, points and first tracked solver.
 WITH per_problem AS (
     SELECT contest_id, problem_index,
-           COUNT(*) AS attempted,
+           COUNT(*) FILTER (WHERE solved OR wrong_submissions > 0) AS attempted,
            COUNT(*) FILTER (WHERE solved) AS solved,
            COUNT(*) FILTER (WHERE solved AND solve_order BETWEEN 1 AND 3) AS bonus_holders,
            AVG(wrong_submissions) FILTER (WHERE solved) AS avg_wrong_when_solved,
@@ -17,7 +17,7 @@ WITH per_problem AS (
     GROUP BY contest_id, problem_index
 )
 SELECT p.contest_id, p.problem_index, p.attempted, p.solved,
-       p.solved::DOUBLE / p.attempted AS solve_rate,
+       p.solved::DOUBLE / NULLIF(p.attempted, 0) AS solve_rate,
        p.avg_wrong_when_solved, p.bonus_holders, p.total_points,
        CAST(COALESCE(f.accepted_handles, 0) AS BIGINT) AS accepted_handles,
        f.first_solver, f.first_solve_seconds

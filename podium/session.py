@@ -8,7 +8,6 @@ recomputes from the last written table, never from the raw API landing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,6 @@ def utc_text(spark: SparkSession, ts: Column, fmt: str) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, zone), fmt)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so it works on any store."""
     jvm = spark.sparkContext._jvm
@@ -92,10 +82,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries (files and folders) of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

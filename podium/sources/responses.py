@@ -40,7 +40,9 @@ def _with_envelope(body_schema: StructType) -> StructType:
 
 def _classify(body: Column, doc: Column) -> tuple[Column, Column]:
     """(outcome, reason) of a call given its raw body and parsed document."""
-    malformed = doc.isNull() | (doc[_CORRUPT].isNotNull() & doc["status"].isNull())
+    # The parser stops at the end of the object; as the only item of a list, it may have nothing behind it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) == 1
+    malformed = doc.isNull() | (doc[_CORRUPT].isNotNull() & doc["status"].isNull()) | ~alone
     outcome = (
         F.when(body.isNull(), F.lit("failed"))
         .when(malformed, F.lit("malformed"))

@@ -156,3 +156,13 @@ def test_phase_boundaries_and_open_ends(spark):
         assert [(p, s) for _, p, s in got] == [
             (None, 50), ("OPEN", 100), ("OPEN", 1), ("SET_B", 100), ("SET_B", 50), ("CLOSE", None), ("CLOSE", None)
         ]
+
+
+def test_problem_stats_count_only_those_who_tried(spark):
+    rows = [("ann", True, 0), ("bob", False, 2), ("cat", False, 0), ("dan", False, 0)]
+    stored = results(
+        spark,
+        [{"handle": h, "contest_id": 1, "problem_index": "A", "solved": s, "wrong_submissions": w} for h, s, w in rows],
+    )
+    (row,) = rep.contest_problem_stats(stored, submissions(spark, [])).collect()
+    assert (row.attempted, row.solved, row.solve_rate) == (2, 1, 0.5)

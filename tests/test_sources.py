@@ -89,3 +89,10 @@ def test_submission_scan_defaults(spark):
         for r in rsp.scan_submission_pages(raw).collect()
     )
     assert got == [(2, 50, None, "B", "Ann", 10), (3, 0, "OK", "", None, 10)]
+
+
+def test_text_behind_the_object_is_malformed(spark):
+    bodies = ['{"status": "OK"} more', '{"status": "OK"}, {"status": "OK"}', '{"status": "OK"}\n']
+    raw = calls(spark, [(1, "user.rating", str(i), 0, 0, b) for i, b in enumerate(bodies)])
+    got = {r.request_key: r.outcome for r in rsp.unwrap_responses(raw).collect()}
+    assert got == {"0": "malformed", "1": "malformed", "2": "ok"}
