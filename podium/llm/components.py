@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Steps grow with the logarithm of the component sizes, and no step gathers a component.
     """
-    both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    alone = settled(both.filter("a = b").distinct())
-    edges, before = settled(both.filter("a > b").distinct()), None
+    both = settled(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone = both.filter("a = b")
+    edges, before = both.filter("a > b"), None
     while True:
         sign = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if sign == before:
