@@ -56,7 +56,7 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
     bitmap = long_array(lexicon)
     others = [c for c in docs.columns if c not in (text, name)]
     kept = docs.select(
-        F.struct(*[docs[c] for c in others]).alias("row"), _slots(F.coalesce(F.col(text), F.lit(""))).alias("slots")
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), _slots(F.coalesce(F.col(text), F.lit(""))).alias("slots")
     )
     inside = F.filter("slots", lambda s: F.getbit(F.get(bitmap, F.shiftright(s, 6)), s.bitwiseAND(F.lit(63))) == 1)
     kept = kept.withColumn("inside", inside)
