@@ -86,7 +86,8 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
         hashes("own", F.col("parts")).alias("own"),
         hashes("next", F.col("parts") * 2).alias("next"),
     )
-    return kept.select("row.*", made.alias(name))
+    # In two steps: names in the same select as ``row.*`` could mean its columns.
+    return kept.select("row", made.alias("made")).select("row.*", F.col("made").alias(name))
 
 
 def as_text(fingerprint: str) -> Column:

@@ -132,8 +132,8 @@ def test_equal_texts_share_fingerprints_and_edits_stay_near(spark):
     text = [" ".join(f"w{n}" for n in rng.integers(0, 9000, 200)) for _ in range(60)]
     rows = [(i, t, "s") for i, t in enumerate(text)] + [(100, text[0], "s"), (101, text[0][:-100] + " new end", "s")] + ODD
     docs = documents(spark, rows)
-    made = fingerprints.with_fingerprint(docs.withColumnRenamed("_level", "slots"), "text", fingerprints.fit_lexicon(docs), "print")
-    assert "slots" in made.columns
+    made = fingerprints.with_fingerprint(docs.withColumnRenamed("_level", "own"), "text", fingerprints.fit_lexicon(docs), "print")
+    assert "own" in made.columns
     pairs = made.select(F.col("doc_id").alias("a"), F.col("print").alias("x")).join(
         made.select(F.col("doc_id").alias("b"), F.col("print").alias("y")), F.col("a").isin(0, 2) & (F.col("b") >= 0)
     )
