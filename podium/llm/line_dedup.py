@@ -4,9 +4,14 @@ A line is the set of its five-word shingles.  Lines with equal sets form one
 class.  Shingles are ordered from rare to common, and two similar sets must
 share one of their few rarest shingles (prefix filter), early enough in both to
 leave room for the overlap they need (positional filter), and be of similar
-size (length filter).  The few pairs left are compared exactly.  Everything runs as
+size (length filter).  The pairs left are compared exactly.  Everything runs as
 built-in Spark expressions.
 
+A line needs one similar line before it to go, not all of them.  So each line is
+first compared with the earliest line under each of its rare shingles, which
+settles most of a large family of near copies with one comparison a line.  Only
+the lines that stay open then meet all others before them.
+
 Rarity is counted in a hashed table of fixed size.  It decides only how many
 pairs the filters leave, never which lines are similar.
 """
@@ -18,49 +23,45 @@ from pyspark.sql import functions as F
 
 from podium.llm.shared import long_array, settled
 
-SLOTS = 1 << 18
+SLOTS = 1 << 16
 #: Bits of the table that says which lines may need an exact comparison.
 CANDIDATE_BITS = 1 << 20
 
 
-def _shingles(line: Column, words: int) -> Column:
-    """Hashes of all runs of ``words`` words; a shorter line is one run, a blank line none."""
-    split = F.array_remove(F.split(F.lower(line), " "), "")
-    count = F.greatest(F.size(split) - (words - 1), F.lit(1))
-    return F.transform(F.arrays_zip(*[F.slice(split, i + 1, count) for i in range(words)]), lambda run: F.xxhash64(run))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    """``at`` (document and line number, in corpus order) and ``line``."""
+    """``at`` (document and line number, in corpus order) and ``line``, without blank lines."""
     return docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    ).select(F.struct("doc_id", "text_hash", "line_no").alias("at"), "line")
+    ).filter(F.trim("line") != "").select(F.struct("doc_id", "text_hash", "line_no").alias("at"), "line")
 
 
-def _commonness(lines: DataFrame, words: int) -> Column:
-    """Four-bit classes of how common each slot of shingles is, 16 to a number."""
-    shingles = lines.select(F.explode(_shingles(F.col("line"), words)).alias("shingle"))
-    counts = settled(shingles.groupBy(F.col("shingle").bitwiseAND(SLOTS - 1).alias("slot")).count())
-    mean = max(counts.agg(F.avg("count")).first()[0] or 1, 1)
-    level = F.least(F.greatest(F.floor(F.log2(F.col("count") / mean) * 2), F.lit(0)), F.lit(15))
-    packed = counts.groupBy(F.shiftright("slot", 4).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", level.cast("long"), (F.col("slot") % 16 * 4).cast("int"))).alias("bits")
-    )
-    found = {r["word"]: r["bits"] for r in packed.collect()}  # SLOTS / 16 rows at most
-    return long_array([found.get(i, 0) for i in range(SLOTS // 16)])
+def _runs(lines: DataFrame, words: int) -> DataFrame:
+    """``at`` and ``runs``: all runs of ``words`` hashed words; a shorter line is one run."""
+    split = F.array_remove(F.split(F.lower("line"), " "), "")
+    # Words are hashed in a step of their own: used five times in one step, they would be split and hashed five times.
+    hashed = lines.select("at", F.transform(split, lambda word: F.xxhash64(word)).alias("words"))
+    count = F.greatest(F.size("words") - (words - 1), F.lit(1))
+    return hashed.select("at", F.arrays_zip(*[F.slice("words", i + 1, count) for i in range(words)]).alias("runs"))
+
 
+def _commonness(runs: DataFrame) -> Column:
+    """For each slot of shingles, a class from 0 (rare) to 15 (common)."""
+    slot = F.xxhash64("run").bitwiseAND(SLOTS - 1)
+    counts = runs.select(F.explode("runs").alias("run")).groupBy(slot.alias("slot")).count()
+    found = {r["slot"]: r["count"] for r in counts.collect()}  # SLOTS rows at most
+    mean = max(sum(found.values()) / SLOTS, 1)
+    return long_array([min(15, int(found.get(i, 0) / mean).bit_length()) for i in range(SLOTS)])
 
-def _rare_first(shingles: Column, commonness: Column) -> Column:
-    """Distinct shingles as numbers that sort by how common they are, then by hash."""
+
+def _rare_first(runs: DataFrame, commonness: Column) -> DataFrame:
+    """``at`` and ``tokens``: distinct shingles as numbers that sort by how common they are, then by hash."""
+    hashes = runs.select("at", F.transform("runs", lambda run: F.xxhash64(run)).alias("hashes"))
 
     def ranked(h: Column) -> Column:
-        slot = h.bitwiseAND(SLOTS - 1)
-        level = F.call_function(
-            "shiftright", F.get(commonness, F.shiftright(slot, 4).cast("int")), (slot.bitwiseAND(15) * 4).cast("int")
-        ).bitwiseAND(15)
+        level = F.get(commonness, h.bitwiseAND(SLOTS - 1).cast("int"))
         return F.shiftleft(level, 59).bitwiseOR(F.shiftrightunsigned(h, 5))
 
-    return F.sort_array(F.array_distinct(F.transform(shingles, ranked)))
+    return hashes.select("at", F.sort_array(F.array_distinct(F.transform("hashes", ranked))).alias("tokens"))
 
 
 def _bitmap(keys: DataFrame, key: str) -> Column:
@@ -71,6 +72,28 @@ def _bitmap(keys: DataFrame, key: str) -> Column:
     return long_array([found.get(i, 0) for i in range(CANDIDATE_BITS // 64)])
 
 
+def _sets(lines: DataFrame, firsts: DataFrame, words: int) -> DataFrame:
+    """``key, first, tokens`` with the whole set of each class in ``firsts`` (``key, first``)."""
+    slot = F.xxhash64("at").bitwiseAND(CANDIDATE_BITS - 1)
+    chosen = F.getbit(F.get(_bitmap(firsts, "first"), F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
+    found = lines.filter(chosen).join(firsts, F.col("at").eqNullSafe(F.col("first"))).select("at", "line", "key")
+    # Repeated rows of one document hold the same line at the same place.
+    found = found.groupBy("key").agg(F.first(F.struct("at", "line")).alias("own")).select("key", "own.*")
+    runs = _runs(found.select(F.struct("key", "at").alias("at"), "line"), words)
+    tokens = F.array_distinct(F.transform("runs", lambda run: F.xxhash64(run)))
+    return runs.select("at.key", F.col("at.at").alias("first"), tokens.alias("tokens"))
+
+
+def _later(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``key`` of the later one of each similar pair in ``pairs`` (``a, b``)."""
+    a = sets.select(F.col("key").alias("a"), F.col("first").alias("a_first"), F.col("tokens").alias("a_tokens"))
+    b = sets.select(F.col("key").alias("b"), F.col("first").alias("b_first"), F.col("tokens").alias("b_tokens"))
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    enough = (F.size("a_tokens") + F.size("b_tokens")) * similarity - 1e-9
+    later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
+    return pairs.join(a, "a").join(b, "b").filter(common * (1 + similarity) >= enough).select(later.alias("key")).distinct()
+
+
 def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, text_hash, line_no`` of each line that has a similar one before it.
 
@@ -79,55 +102,43 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     Repeated rows of the same id and text are one document.
     """
     lines = _lines(docs)
-    shingles = _rare_first(_shingles(F.col("line"), words), _commonness(lines, words))
+    runs = _runs(lines, words)
     # A set is named by a 64-bit hash; a billion different lines share a name with a chance of 3 %.
     size = F.size("tokens")
     kept = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
     rows = settled(
-        lines.select("at", shingles.alias("tokens"))
-        .filter(size > 0)
-        .select("at", F.xxhash64("tokens").alias("key"), size.alias("size"), F.slice("tokens", 1, kept).alias("prefix"))
+        _rare_first(runs, _commonness(runs)).select(
+            "at", F.xxhash64("tokens").alias("key"), size.alias("size"), F.slice("tokens", 1, kept).alias("prefix")
+        )
     )
     classes = rows.groupBy("key").agg(F.min("at").alias("first"), F.min(F.struct("size", "prefix")).alias("own"))
-    index = classes.select("key", "own.size", F.posexplode("own.prefix").alias("place", "token"))
-    a, b = index.alias("a"), index.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
-    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    in_order = F.struct("a.size", "a.key") < F.struct("b.size", "b.key")
-    pairs = a.join(
-        b,
-        (F.col("a.token") == F.col("b.token"))
-        & in_order
-        & (F.col("a.size") >= F.col("b.size") * similarity - 1e-9)
-        & (room >= needed),
-    ).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    pairs = settled(pairs.distinct())
+    index = classes.select(
+        F.col("first.doc_id").alias("doc"), "key", "own.size", F.posexplode("own.prefix").alias("place", "token")
+    )
+    earliest = index.groupBy("token").agg(F.min(F.struct("doc", "key", "size", "place")).alias("hub"), F.count("*").alias("n"))
+    shared = settled(index.join(settled(earliest.filter("n > 1")), "token"))
+
+    def may_be_similar(a: str, b: str) -> Column:
+        """The length and positional filters."""
+        a_size, b_size = F.col(f"{a}.size"), F.col(f"{b}.size")
+        needed = F.ceil((a_size + b_size) * (similarity / (1 + similarity)) - 1e-9)
+        room = F.least(a_size - F.col(f"{a}.place"), b_size - F.col(f"{b}.place"))
+        return (F.least(a_size, b_size) >= F.greatest(a_size, b_size) * similarity - 1e-9) & (room >= needed)
 
     firsts = rows.groupBy("key").agg(F.min("at").alias("first"))
-    wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(firsts, "key"))
-    maybe = _bitmap(wanted, "first")
-    slot = F.xxhash64("at").bitwiseAND(CANDIDATE_BITS - 1)
-    chosen = F.getbit(F.get(maybe, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
-    sets = (
-        lines.filter(chosen)
-        .dropDuplicates(["at"])
-        .join(wanted, F.col("at").eqNullSafe(F.col("first")))
-        .select("key", "first", F.array_distinct(_shingles(F.col("line"), words)).alias("tokens"))
+    sets = settled(_sets(lines, settled(firsts.join(shared.select("key").distinct(), "key")), words))
+    near_hub = shared.alias("a").filter((F.col("key") != F.col("hub.key")) & may_be_similar("a", "hub"))
+    later = settled(_later(near_hub.select(F.col("key").alias("a"), F.col("hub.key").alias("b")).distinct(), sets, similarity))
+
+    several = shared.filter("n > 2 and key != hub.key")
+    still_open, others = several.join(later, "key", "left_anti").alias("a"), several.alias("b")
+    before = F.struct("b.doc").eqNullSafe(F.struct("a.doc")) | (F.struct("b.doc") < F.struct("a.doc"))
+    met = still_open.join(
+        others, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") != F.col("b.key")) & before & may_be_similar("a", "b")
     )
-    sets = settled(sets)
-    left = sets.select(F.col("key").alias("a"), F.col("first").alias("a_first"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.col("key").alias("b"), F.col("first").alias("b_first"), F.col("tokens").alias("b_tokens"))
-    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    union = F.size("a_tokens") + F.size("b_tokens") - common
-    later = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .filter(common >= union * similarity - 1e-9)
-        .select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("key"))
-        .distinct()
-        .withColumn("is_later", F.lit(True))
-    )
-    known = firsts.join(later, "key", "left")
+    later = later.union(_later(met.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), sets, similarity))
+
+    known = firsts.join(later.distinct().withColumn("is_later", F.lit(True)), "key", "left")
     return (
         rows.select("key", "at")
         .join(known, "key")
