@@ -139,4 +139,6 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Da
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     rules = fit_quality_rules(text_statistics(labelled), labels)
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return text_statistics(rows, "row").filter(rules.score() >= least).select("row.*")
+    # Spark moves no filter below a row id, so the statistics are computed once and not anew for each rule.
+    scored = text_statistics(rows, "row").withColumn("position", F.monotonically_increasing_id())
+    return scored.filter((rules.score() >= least) & (F.col("position") >= 0)).select("row.*")
