@@ -47,7 +47,8 @@ def _runs(lines: DataFrame, words: int) -> DataFrame:
 def _commonness(runs: DataFrame) -> Column:
     """For each slot of shingles, a class from 0 (rare) to 15 (common)."""
     slot = F.xxhash64("run").bitwiseAND(SLOTS - 1)
-    counts = runs.select(F.explode("runs").alias("run")).groupBy(slot.alias("slot")).count()
+    # Before a plain explode, Spark would build all runs once more, to drop lines without any; there are none.
+    counts = runs.select(F.explode_outer("runs").alias("run")).groupBy(slot.alias("slot")).count()
     found = {r["slot"]: r["count"] for r in counts.collect()}  # SLOTS rows at most
     mean = max(sum(found.values()) / SLOTS, 1)
     return long_array([min(15, int(found.get(i, 0) / mean).bit_length()) for i in range(SLOTS)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_root
+from podium.session import new_run_dir
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -13,9 +13,13 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation.
+
+    It is written as Parquet, which is much smaller than Spark's own checkpoint files.
+    """
+    path = new_run_dir(df.sparkSession, "settled")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
