@@ -1,6 +1,7 @@
 """Join documents whose sets of word n-grams have a high Jaccard similarity, with PartEnum signatures.
 
-Equal sets are one node.  Each node signs so that any two similar sets share a
+Equal sets are one node.  A node of which too many elements are found in no other
+node can't be similar to any, and is left out.  Each other node signs so that any two similar sets share a
 signature: sizes fall into bands, the elements of a set are dealt into parts by
 hash, and the subsets of parts that must agree are enumerated.  Nodes that share signatures
 form families.  Only a family's own sets are compared, each pair exactly, in
@@ -80,8 +81,8 @@ def set_key(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _described(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``doc_id, n_shingles, node, signatures``; empty sets have no node."""
+def _described(docs: DataFrame, words: int, every: int) -> DataFrame:
+    """``doc_id, n_shingles, node, sample``; ``sample`` is one in ``every`` shingles, by hash.  Empty sets have no node."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,12 +92,46 @@ def _described(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                     "doc_id": batch["doc_id"].astype("Int64"),
                     "n_shingles": [len(s) for s in sets],
                     "node": pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64"),
-                    "signatures": [signatures(s, similarity).view(np.int64) if len(s) else [] for s in sets],
+                    "sample": [s[s % np.uint64(every) == 0].view(np.int64) for s in sets],
                 }
             )
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInPandas(describe, "doc_id long, n_shingles long, node long, signatures array<long>")
+    return slim.mapInPandas(describe, "doc_id long, n_shingles long, node long, sample array<long>")
+
+
+def _candidates(described: DataFrame, similarity: float) -> DataFrame:
+    """``node, id`` of the nodes that can be similar to another; ``id`` is a document with that set.
+
+    A set shares at least ``similarity`` of its shingles with any similar set.
+    So it has none once more than the rest, in the sample alone, are its own.
+    """
+    nodes = described.filter("node is not null")
+    shared = nodes.select("node", F.explode("sample").alias("gram")).groupBy("gram")
+    own = shared.agg(F.min("node").alias("of"), F.max("node").alias("last")).filter("of = last").groupBy("of").agg(F.count("*").alias("own"))
+    sets = nodes.groupBy("node").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("size")).filter("id is not null")
+    most = F.col("size") * (1 - similarity) + 1e-9
+    return sets.join(own, F.col("node") == F.col("of"), "left").filter(F.coalesce("own", F.lit(0)) <= most).select("node", "id")
+
+
+def _signed(docs: DataFrame, candidates: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``node, grams, signatures``: the whole set of each candidate and what it signs with."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(text or "", words) for text in batch["text"]]
+            # Documents may share an id.
+            rows = [(n, s) for n, s in zip(batch["node"], sets, strict=True) if len(s) and set_key(s) == n]
+            yield pd.DataFrame(
+                {
+                    "node": np.array([n for n, _ in rows], dtype=np.int64),
+                    "grams": [s.view(np.int64) for _, s in rows],
+                    "signatures": [signatures(s, similarity).view(np.int64) for _, s in rows],
+                }
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id")
+    return texts.select("node", "text").mapInPandas(sign, "node long, grams array<long>, signatures array<long>")
 
 
 def _same_signature(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,9 +159,9 @@ def _same_signature(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(n, n, s) for s, n in ends], columns=["a", "b", "signature"]).astype({"signature": "Int64"})
 
 
-def _families(described: DataFrame) -> DataFrame:
+def _families(sets: DataFrame) -> DataFrame:
     """``node, root`` of all nodes that share signatures, directly or through others."""
-    signed = described.filter("node is not null").select(F.explode("signatures").alias("signature"), "node")
+    signed = sets.select(F.explode("signatures").alias("signature"), "node")
     # Sorted by node too, so that a signature with very many nodes spreads over several tasks.
     rows = signed.repartitionByRange(shuffle_partitions(signed), "signature", "node").sortWithinPartitions("signature", "node")
     edges = settled(rows.mapInPandas(_same_signature, "a long, b long, signature long"))
@@ -154,22 +189,11 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return root
 
 
-def _links(docs: DataFrame, described: DataFrame, families: DataFrame, words: int, similarity: float) -> DataFrame:
+def _links(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: enough of the links between similar sets to connect their components."""
-    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    one = described.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
-    wanted = families.join(blocks, "root").join(one, "node").filter("id is not null")
-
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(text or "", words) for text in batch["text"]]
-            batch = batch.drop(columns="text").assign(grams=[s.view(np.int64) for s in sets])
-            yield batch[[len(s) > 0 and set_key(s) == node for s, node in zip(sets, batch["node"], strict=True)]]
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id")
-    sets = texts.select("root", "node", "blocks", "text").mapInPandas(
-        grams, "root long, node long, blocks int, grams array<long>"
-    )
+    sizes = families.groupBy("root").agg(F.count("*").alias("size")).filter("size > 1")
+    blocks = sizes.select("root", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    sets = sets.select("node", "grams").join(families.join(blocks, "root"), "node")
     # Each two blocks of a family meet in one task.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("sequence(0, blocks - 1)"))
@@ -194,8 +218,11 @@ def join_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     in lower case.  Null texts and texts without words link with nothing.  Rows
     with a null id keep the ``component_id`` of what they link with, if anything.
     """
-    described = settled(_described(docs, words, similarity))
-    links = _links(docs, described, _families(described), words, similarity)
+    # Sets without a similar one have mostly shingles of their own, so this share of them is enough to tell.
+    every = max(1, int(0.65 / max(1 - similarity, 0.01)))
+    described = settled(_described(docs, words, every))
+    sets = settled(_signed(docs, settled(_candidates(described, similarity)), words, similarity))
+    links = _links(sets, _families(sets), similarity)
     roots = connected_components(links)
     rows = described.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     rows = settled(rows.withColumn("root", F.coalesce("root", "node")))
