@@ -443,6 +443,10 @@ def run_cycle(cycle: Cycle, state: State) -> tuple[State, DataFrame]:
         state = _guarded(cycle, "standings", lambda c, s: c.writer.settle(s), state)
         if state.pending:
             state = stored
+            # Both paths were logged when they were planned; nothing of them is stored.
+            cycle.log_entries = [
+                entry if entry[1] == "error" else (entry[0], "error", 0, "tables not written") for entry in cycle.log_entries
+            ]
     steps = [
         ("submissions", ingest_submissions_job),
         ("rerank", rerank_job),
@@ -450,6 +454,13 @@ def run_cycle(cycle: Cycle, state: State) -> tuple[State, DataFrame]:
     ]
     for name, step in steps:
         state = _guarded(cycle, name, step, state)
-    state, board = publish_leaderboard_job(cycle, state)
+    boards = []
+
+    def publish(cycle: Cycle, state: State) -> State:
+        state, board = publish_leaderboard_job(cycle, state)
+        boards.append(board)
+        return state
+
+    state = _guarded(cycle, "publish", publish, state)
     state = write_run_log(cycle, state)
-    return state, board
+    return state, boards[0] if boards else ranked_board(state)
