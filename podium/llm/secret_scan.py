@@ -4,14 +4,22 @@ A worklist holds the layers of a text: the text itself first, then whatever
 decodes from a layer.  Each layer is scanned with the same patterns and decoded
 again until nothing new appears; a layer seen before at its place is not opened twice.  Each
 layer knows where its characters lie in the original text, so every find is
-reported there.
+reported there: under base64 at the lines that hold it, under compression at all lines of the
+compressed data.
+
+Base64 may be wrapped.  Lines that follow each other are decoded as one, from every
+alignment at which a line starts, so words before or after the block do no harm.
+Compressed data is unfolded to its end, in a temporary file if it is long, and
+searched there, so that it takes disk rather than memory.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
+import hashlib
+import mmap
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -27,12 +35,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SHORTEST_ASSIGNED = 8
+#: The same for bytes.
+PACKED_ASSIGN = re.compile(ASSIGN.pattern.encode(), re.IGNORECASE)
+PACKED_ACCESS, PACKED_HEX = (re.compile(pattern.pattern.encode()) for pattern in (ACCESS, HEX))
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
 #: The shortest secret, AKIA and 12 characters, or "token=" and 8, takes at least this many base64 digits.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{18,}={0,2}")
-#: A compressed layer may unfold to this many bytes; what lies behind them is not read, against decompression bombs.
-UNFOLDED_BYTES = 64 << 20
+FEWEST_DIGITS = 18
+LINE = re.compile(rb"[A-Za-z0-9+/_-]++")
+#: The first line of a base64 run: long enough alone, or followed by a line that starts with digits.
+RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{18,}+|[A-Za-z0-9+/_-]++(?=[ \t]*+(?:\r\n?|\n)[ \t]*+[A-Za-z0-9+/_-]))")
+NEXT_LINE = re.compile(rb"[ \t]*+(?:\r\n?|\n)[ \t]*+([A-Za-z0-9+/_-]++)")
+STANDARD = bytes.maketrans(b"-_", b"+/")
+#: Compressed data is read in pieces of this size, and layers above it lie in a temporary file.
+PIECE = 1 << 20
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
 
@@ -79,28 +96,151 @@ def _unescaped(text: str, starts: list[int], ends: list[int]) -> tuple[str, list
     return "".join([*parts, text[at:]]), new_starts + starts[at:], new_ends + ends[at:]
 
 
-def _unfolded(data: bytes) -> bytes:
-    """``data`` without its gzip or zlib layer, if it has one."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0):
-        try:
-            return zlib.decompressobj(wbits=47).decompress(data, UNFOLDED_BYTES)
-        except zlib.error:
-            pass
-    return data
-
-
-def _blocks(text: str) -> Iterator[tuple[int, int, str]]:
-    """Texts that base64 runs decode to, compressed or not, with the runs' places."""
-    for m in BASE64.finditer(text):
-        digits = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if digits.isalpha() and (digits.islower() or digits[1:].islower()):
-            continue  # an ordinary long word: base64 of text mixes cases or digits
-        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-        try:
-            plain = _unfolded(base64.b64decode(digits + "=" * (-len(digits) % 4))).decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
+def _is_packed(head: bytes) -> bool:
+    """Whether gzip or zlib data starts with ``head``."""
+    return head[:2] == b"\x1f\x8b" or (head[:1] == b"\x78" and len(head) > 1 and (head[0] << 8 | head[1]) % 31 == 0)
+
+
+def _runs(data: bytes | mmap.mmap) -> Iterator[tuple[int, dict[int, int], dict[int, int]]]:
+    """Base64 runs: their end, where to decode them as text, and where compressed data may start.
+
+    Both kinds of places come with the number of the run's digits before them.
+    """
+    at = 0
+    while m := RUN.search(data, at):
+        a, b = m.span()
+        count, plain, packed, words = 0, {}, {}, True
+        while m:
+            if all((count - other) % 4 for other in plain.values()):
+                plain[a] = count
+            head = data[a : min(b, a + 4)]
+            if len(head) == 4 and _is_packed(binascii.a2b_base64(head.translate(STANDARD))):
+                packed[a] = count
+            # An ordinary long word: base64 of text mixes cases or digits.
+            words = words and b - a < PIECE and data[a:b].isalpha() and (b - a == 1 or data[a + 1 : b].islower())
+            count += b - a
+            at = b
+            if m := NEXT_LINE.match(data, b):
+                a, b = m.span(1)
+        if count >= FEWEST_DIGITS and not words:
+            yield at, plain, packed
+
+
+def _decoded(data: bytes | mmap.mmap, start: int, end: int) -> Iterator[bytes]:
+    """What the base64 digits from ``start`` to ``end`` stand for, piece by piece."""
+    rest = b""
+    for at in range(start, end, PIECE):
+        rest += data[at : min(end, at + PIECE)].translate(STANDARD, b" \t\r\n")
+        whole = len(rest) // 4 * 4
+        yield binascii.a2b_base64(rest[:whole])
+        rest = rest[whole:]
+    if len(rest) > 1:
+        yield binascii.a2b_base64(rest + b"=" * (4 - len(rest)))
+
+
+def _unfolded(pieces: Iterator[bytes], used: list[int]) -> Iterator[bytes]:
+    """All members of compressed data, up to damage if there is any; ``used`` gets the number of bytes they took."""
+    engine, rest, taken = None, b"", 0
+    for piece in pieces:
+        taken += len(piece)
+        rest += piece
+        while True:
+            if engine is None:
+                rest = rest.lstrip(b"\0")  # members may be padded
+                if len(rest) < 2:
+                    break
+                if not _is_packed(rest):
+                    used.append(taken - len(rest))
+                    return
+                engine = zlib.decompressobj(wbits=47)
+            try:
+                plain = engine.decompress(rest, PIECE)
+            except zlib.error:
+                used.append(taken)
+                return
+            yield plain
+            if engine.eof:
+                engine, rest = None, engine.unused_data
+            else:
+                rest = engine.unconsumed_tail
+                if len(plain) < PIECE and not rest:
+                    break
+    used.append(taken)
+
+
+def _stored(pieces: Iterator[bytes]) -> bytes | mmap.mmap:
+    """All pieces as one, in memory if they are short and else in a file that goes with the result."""
+    with tempfile.SpooledTemporaryFile(PIECE) as file:
+        for piece in pieces:
+            file.write(piece)
+        if file.tell() <= PIECE:
+            file.seek(0)
+            return file.read()
+        file.flush()
+        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+
+
+def _plain_escapes(data: bytes | mmap.mmap) -> Iterator[bytes]:
+    """``data`` with URL and Unicode escapes decoded; characters that no secret has become question marks."""
+    at = 0
+    for m in ESCAPE.finditer(data):
+        for a in range(at, m.start(), PIECE):
+            yield data[a : min(m.start(), a + PIECE)]
+        code = int(m[1] or m[2], 16)
+        yield bytes([code]) if code < 256 else b"?"
+        at = m.end()
+    for a in range(at, len(data), PIECE):
+        yield data[a : a + PIECE]
+
+
+def _kinds(data: bytes | mmap.mmap) -> set[int]:
+    """Kinds of the secrets in unfolded data and in all that decodes from it."""
+    found, seen, work = set(), set(), [data]
+    while work:
+        data = work.pop()
+        digest = hashlib.blake2b()
+        for at in range(0, len(data), PIECE):
+            digest.update(data[at : at + PIECE])
+        if digest.digest() in seen:
             continue
-        yield m.start(), m.end(), plain
+        seen.add(digest.digest())
+        if any(m.end(2) - m.start(2) >= SHORTEST_ASSIGNED for m in PACKED_ASSIGN.finditer(data)):
+            found.add(0)
+        found.update(kind for kind, pattern in ((1, PACKED_ACCESS), (2, PACKED_HEX)) if pattern.search(data))
+        if len(found) == len(KINDS):
+            break
+        if _is_packed(data[:2]):
+            work.append(_stored(_unfolded((data[at : at + PIECE] for at in range(0, len(data), PIECE)), [])))
+        for end, plain, packed in _runs(data):
+            work += [_stored(_decoded(data, start, end)) for start in plain]
+            work += [_stored(_unfolded(_decoded(data, start, end), [])) for start in packed]
+        if ESCAPE.search(data):
+            work.append(_stored(_plain_escapes(data)))
+    return found
+
+
+def _blocks(text: str) -> Iterator[tuple[str, list[int], list[int], set[int]]]:
+    """What base64 runs decode to, with the first and last place of the lines that hold each character.
+
+    Compressed data comes as an empty text, its place and the kinds of secrets in it.
+    """
+    data = text.encode("latin-1", "replace")  # one byte for each character
+    for end, plain, packed in _runs(data):
+        firsts, lasts = [], []
+        for m in LINE.finditer(data, min(plain), end):
+            a, b = m.span()
+            padding = data[b : b + 2] if b == end else b""
+            firsts += [a] * (b - a)
+            lasts += [b + len(padding) - len(padding.lstrip(b"="))] * (b - a)
+        for start, before in plain.items():
+            layer = b"".join(_decoded(data, start, end)).decode("latin-1")
+            # Byte i takes bits of the digits i * 4 // 3 and the next.
+            digits = [before + i * 4 // 3 for i in range(len(layer))]
+            yield layer, [firsts[i] for i in digits], [lasts[i + 1] for i in digits], set()
+        for start, before in packed.items():
+            used: list[int] = []
+            kinds = _kinds(_stored(_unfolded(_decoded(data, start, end), used)))
+            yield "", [firsts[before]], [lasts[before + -(-used[0] * 4 // 3) - 1]], kinds
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -112,11 +252,13 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         layer, starts, ends = work.pop()
         if starts is not None:
             found.update((starts[a], kind, ends[b - 1]) for a, kind, b in matches(layer))
-        for a, b, plain in _blocks(layer):
-            first, last = (a, b) if starts is None else (starts[a], ends[b - 1])
-            if plain and (plain, first) not in seen:
-                seen.add((plain, first))
-                work.append((plain, [first] * len(plain), [last] * len(plain)))
+        for plain, firsts, lasts, kinds in _blocks(layer):
+            if starts is not None:
+                firsts, lasts = [starts[a] for a in firsts], [ends[b - 1] for b in lasts]
+            found.update((firsts[0], kind, lasts[0]) for kind in kinds)
+            if plain and (plain, firsts[0]) not in seen:
+                seen.add((plain, firsts[0]))
+                work.append((plain, firsts, lasts))
         if ESCAPES.search(layer):
             if starts is None:
                 starts, ends = list(range(len(layer))), list(range(1, len(layer) + 1))

@@ -185,6 +185,34 @@ def test_secrets_under_encodings_are_found_in_place():
     assert places(f"see {code} end")[1] == [(code[6:], 1)]
 
 
+@pytest.mark.parametrize("width", [16, 50, 64, 76])
+def test_secrets_in_wrapped_base64_are_found_in_the_lines_that_hold_them(width):
+    for before in range(0, 60, 7):
+        digits = base64.b64encode(b"." * before + KEY.encode() + b"," * 90).decode()
+        lines = [digits[i : i + width] for i in range(0, len(digits), width)]
+        first, last = before * 4 // 3 // width, ((before + len(KEY)) * 4 - 1) // 3 // width
+        for end in ("\n", "\r\n  "):
+            text = end.join(["Attachment", *lines, "Regards"])
+            assert places(text)[1] == [(end.join(lines[first : last + 1]), 1)]
+
+
+def test_secrets_in_wrapped_and_joined_gzip_are_found():
+    noise = np.random.default_rng(1).bytes(300).hex(" ").encode()
+    packed = gzip.compress(noise) + gzip.compress(noise + KEY.encode() + b"\xff")
+    block = base64.encodebytes(packed).decode().strip()
+    assert places(f"Attachment\n{block}\n\nRegards")[1] == [(block, 1)]
+    again = base64.encodebytes(gzip.compress(block.encode())).decode().strip()
+    assert places(f"see {again}")[1] == [(again, 1)]
+
+
+def test_secrets_far_into_compressed_data_are_found():
+    packer = zlib.compressobj(9)
+    parts = [packer.compress("é ".encode() * (1 << 19)) for _ in range(45)]
+    packed = b"".join([*parts, packer.compress(KEY.encode()), packer.flush()])
+    hidden = base64.b64encode(packed).decode()
+    assert places(f"see {hidden} end")[1] == [(hidden, 1)]
+
+
 def test_secret_scan_takes_odd_rows(spark):
     found = secret_scan.scan_secrets(documents(spark, ODD)).collect()
     assert len(found) == len(ODD) and not any(r.spans for r in found)
