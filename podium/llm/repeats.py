@@ -104,6 +104,8 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
     if not len(rows):
         return
+    # Repeated rows of the same id and text are one document; theirs always meet here.
+    rows = rows.drop_duplicates(["doc_id", "text_hash", "at"])
     # Null ids come first.
     rows = rows.sort_values(["doc_id", "text_hash", "at"], na_position="first", ignore_index=True)
     parts = [

@@ -159,3 +159,10 @@ def test_repeats_take_odd_rows(spark):
     found = repeats.without_repeats(documents(spark, [*ODD, (10, "word " * 50, "s")])).collect()
     assert sorted((r.doc_id or -1, r.n_bytes - r.n_removed) for r in found) == [(-1, 0), (1, 5), (1, 5), (2, 0), (3, 5), (4, 2), (10, 0)]
     assert repeats.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_repeated_rows_keep_the_first_occurrence_of_a_passage(spark):
+    passage = " ".join(f"w{n * n}" for n in range(60))
+    rows = [(1, f"first {passage} one", "s"), (1, f"first {passage} one", "s"), (2, f"second {passage} two", "s")]
+    found = repeats.without_repeats(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, len(passage) + 2)]
