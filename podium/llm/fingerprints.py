@@ -4,7 +4,9 @@ Very common and very rare terms say little about what a document is a copy
 of, so a lexicon keeps the terms whose document frequency lies in a band.  The
 fingerprint hashes the sorted distinct terms of a document under several random
 subsets of the lexicon.  Equal texts agree on all hashes; an edit changes only
-the hashes of the subsets that hold a changed term.
+the hashes of the subsets that hold a changed term.  In long documents the subsets
+hold only a sample of the terms, which is enough to estimate likeness; one more hash covers
+all terms, so that documents with different terms have different fingerprints.
 
 Terms are counted and compared by their slot in a hashed vocabulary of fixed
 size.  The lexicon is a bitmap over the slots, so it has the same size whatever the corpus.
@@ -45,13 +47,13 @@ def fit_lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.05)
 
 
 def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str) -> DataFrame:
-    """Replace column ``text`` by ``name``: ``level, own, next``, the last two with :data:`SUBSETS` hashes each.
+    """Replace column ``text`` by ``name``: ``level, own, next, whole``, ``own`` and ``next`` with :data:`SUBSETS` hashes each.
 
     At level v, a subset is one of ``SUBSETS * 2**v`` equal random parts of the
     lexicon.  The level follows the number of terms, so that a subset keeps about
     one term of a short or a long document and most edits leave many subsets alone.  ``next`` has the hashes one level up, for
     comparison with slightly longer documents.  A subset without terms gives
-    ``----``.  A text without terms in the lexicon uses all its terms.
+    ``----``.  ``whole`` is the hash of all terms.  A text without terms in the lexicon uses all its terms.
     """
     bitmap = long_array(lexicon)
     others = [c for c in docs.columns if c not in (text, name)]
@@ -85,6 +87,7 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
         F.col("level").alias("level"),
         hashes("own", F.col("parts")).alias("own"),
         hashes("next", F.col("parts") * 2).alias("next"),
+        F.lower(F.lpad(F.hex(F.xxhash64(F.array_sort("terms"))), 16, "0")).alias("whole"),
     )
     # In two steps: names in the same select as ``row.*`` could mean its columns.
     return kept.select("row", made.alias("made")).select("row.*", F.col("made").alias(name))
@@ -97,6 +100,7 @@ def as_text(fingerprint: str) -> Column:
         F.lit(":"),
         F.array_join(f"{fingerprint}.own", ""),
         F.array_join(f"{fingerprint}.next", ""),
+        F.col(f"{fingerprint}.whole"),
     )
 
 

@@ -143,6 +143,14 @@ def test_equal_texts_share_fingerprints_and_edits_stay_near(spark):
     assert made.count() == len(rows)
 
 
+def test_one_changed_term_changes_the_fingerprint_of_a_long_text(spark):
+    words = [f"w{n}" for n in range(1000)]
+    rows = [(i, " ".join([*words[:i], "new", *words[i + 1 :]]), "s") for i in range(30)]
+    every_term = [-1] * (fingerprints.SLOTS // 64)
+    made = fingerprints.with_fingerprint(documents(spark, rows), "text", every_term, "print")
+    assert made.select(fingerprints.as_text("print")).distinct().count() == len(rows)
+
+
 def test_quality_rules_hold_on_unseen_documents(spark):
     # Text that is made up: good rows read as sentences, bad ones as symbols or one repeated word.
     def text(i):
