@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import fingerprints, line_dedup, mixing, neighbours, ngram_join, packing, quality, repeats, secret_scan, sharding
+from podium.llm import (
+    byte_pairs,
+    collocations,
+    filter_audit,
+    fingerprints,
+    line_dedup,
+    mixing,
+    neighbours,
+    ngram_join,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+)
 from podium.llm.shared import numbered, settled
 
 
@@ -164,3 +178,28 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_span_list(F.col("base")), 256).alias("base_sha256"),
         _span_list(F.col("spans")).alias("spans"),
     )
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order and step."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text decoded from them.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_documents(_table(spark, tables_dir, "documents"), vocabulary)
+    return byte_pairs.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
