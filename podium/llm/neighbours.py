@@ -84,7 +84,7 @@ def nearest_in_block(
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48, share: float = 0.5, seed: int = 1
+    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48, share: float = 0.6, seed: int = 1
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest of ``vectors`` found for each query, nearest first.
 
