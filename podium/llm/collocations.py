@@ -27,7 +27,7 @@ PLAIN = bytes.maketrans(CAPITALS + BREAKS + b"\t", CAPITALS.lower() + b"." * len
 #: Ids along a side of a tile, and tiles along the side of the square that may hold crowded ones.
 TILE, SIDE = 1 << 10, 16
 #: Words of a row of the intermediate tables, and pairs that are held before they are counted or passed on.
-ROW_WORDS, HELD_PAIRS = 1 << 18, 1 << 22
+ROW_WORDS, HELD_PAIRS = 1 << 16, 1 << 20
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Frequent phrases that are sent to all workers at once, at 16 bytes each; more take several passes.
