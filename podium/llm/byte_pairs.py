@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 RARE = regex.compile("[^%s-%s%s-%s]" % tuple(map(chr, (0, 0x557, 0x2000, 0x206F))))
 #: Longer words keep their ranks in a heap, as scanning them all for each merge would grow with the square.
 SHORT_WORD = 256
-#: Words that a worker remembers before it starts afresh; bounds its memory only.
-REMEMBERED_WORDS = 1_000_000
+#: Where white space of several characters holds a space, words depend on what is behind it.
+WIDE_SPACE = re.compile(r" \s|\s ")
+#: Texts that a worker remembers before it starts afresh; bounds its memory only.
+REMEMBERED = 600_000
 NO_RANK = 1 << 60
 
 
@@ -36,45 +39,59 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(0x100)]
 
 
+def token_bytes(stored: dict) -> dict[int, bytes]:
+    """The bytes of each token id of a vocabulary file, special tokens included."""
+    value = {letter: b for b, letter in enumerate(byte_letters())}
+    plain = {n: bytes(map(value.__getitem__, token)) for token, n in stored["model"]["vocab"].items()}
+    return plain | {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+
+
+def decoded(ids: list[int], bytes_of: dict[int, bytes]) -> str:
+    """The text of ``ids``; bytes that are not valid UTF-8 become U+FFFD."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+def read_vocabulary(tokenizer_file: str) -> dict:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class Vocabulary(dict):
-    """Word to token ids (little-endian uint32 bytes), encoding each word once."""
+    """Text between two spaces to token ids (little-endian uint32 bytes), the first space included.
+
+    No word goes on behind a single space, so such texts are encoded once and remembered.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.splitter = Tokenizer.from_file(tokenizer_file).pre_tokenizer
-        with open(tokenizer_file, encoding="utf-8") as file:
-            stored = json.load(file)
+        stored = read_vocabulary(tokenizer_file)
+        self.words: dict[str, bytes] = {}
+        self.ids = {token: n.to_bytes(4, "little") for n, token in token_bytes(stored).items()}
         value = {letter: b for b, letter in enumerate(byte_letters())}
-        self.ids = {bytes(map(value.__getitem__, token)): n for token, n in stored["model"]["vocab"].items()}
         merges = (m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"])
         self.ranks = {tuple(bytes(map(value.__getitem__, side)) for side in m): rank for rank, m in enumerate(merges)}
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({names})" if names else "(?!)()")
-        self.bytes_of = {n: token for token, n in self.ids.items()} | {n: s.encode() for s, n in self.special.items()}
 
     def parts(self, word: bytes) -> list[bytes]:
         """The tokens of one word: lowest-ranked neighbours merge first, the leftmost of equals."""
         if len(word) > SHORT_WORD:
             return self._parts_of_long(word)
-        bounds = list(range(len(word) + 1))
         rank = self.ranks.get
-
-        def rank_at(i: int) -> int:
-            """Rank of the part at boundary ``i`` with the one behind it."""
-            if i < 0 or i + 2 >= len(bounds):
-                return NO_RANK
-            return rank((word[bounds[i] : bounds[i + 1]], word[bounds[i + 1] : bounds[i + 2]]), NO_RANK)
-
-        ranks = [rank_at(i) for i in range(len(word))]
+        bounds = list(range(len(word) + 1))
+        ranks = [rank((word[i : i + 1], word[i + 1 : i + 2]), NO_RANK) for i in range(len(word) - 1)]  # of each part with the next
         while ranks and (lowest := min(ranks)) < NO_RANK:
             i = ranks.index(lowest)
-            del bounds[i + 1], ranks[i + 1]
-            ranks[i] = rank_at(i)
+            del bounds[i + 1], ranks[i]
+            own = word[bounds[i] : bounds[i + 1]]
+            if i < len(ranks):
+                ranks[i] = rank((own, word[bounds[i + 1] : bounds[i + 2]]), NO_RANK)
             if i:
-                ranks[i - 1] = rank_at(i - 1)
+                ranks[i - 1] = rank((word[bounds[i - 1] : bounds[i]], own), NO_RANK)
         return [word[a:b] for a, b in itertools.pairwise(bounds)]
 
     def _parts_of_long(self, word: bytes) -> list[bytes]:
@@ -102,30 +119,43 @@ class Vocabulary(dict):
             bounds.append(after[bounds[-1]])
         return [word[a:b] for a, b in itertools.pairwise(bounds)]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array([self.ids[part] for part in self.parts(word.encode())], dtype="<u4").tobytes()
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of ``text``, split into words as a whole."""
+        if RARE.search(text):
+            words = [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+        else:
+            words = WORDS.findall(text)
+        return b"".join([self.words.get(word) or self.encode_word(word) for word in words])
+
+    def encode_word(self, word: str) -> bytes:
+        ids = b"".join([self.ids[part] for part in self.parts(word.encode())])
         if len(word) <= SHORT_WORD:
-            self[word] = ids
+            self.words[word] = ids
+        return ids
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode_whole(" " + text)
+        if len(text) <= SHORT_WORD:
+            self[text] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; the names of special tokens in it become those tokens."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) + len(self.words) > REMEMBERED:
             self.clear()
+            self.words.clear()
         found = []
         for i, piece in enumerate(self.special_pattern.split(text)):
             if i % 2:
                 found.append(np.array([self.special[piece]], dtype="<u4").tobytes())
-            elif RARE.search(piece):
-                found += [self[piece[a:b]] for _, (a, b) in self.splitter.pre_tokenize_str(piece)]
+            elif WIDE_SPACE.search(piece):
+                found.append(self.encode_whole(piece))
             else:
-                found += map(self.__getitem__, WORDS.findall(piece))
+                first, *others = piece.split(" ")
+                found.append(self.encode_whole(first))
+                found += map(self.__getitem__, others)
         return np.frombuffer(b"".join(found), dtype="<u4").astype(np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are not valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, token_ids`` of every row of ``docs``, in any order.
@@ -152,9 +182,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, token_ids, text`` from the token ids of :func:`encode_documents`; null ids give empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer_file)
+        bytes_of = token_bytes(read_vocabulary(tokenizer_file))
         for batch in batches:
-            texts = [vocabulary.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]
+            lists = (ids.values for ids in batch.column("token_ids"))
+            texts = [decoded([] if ids is None else ids.to_numpy().tolist(), bytes_of) for ids in lists]
             columns = [batch.column("doc_id"), batch.column("token_ids"), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "token_ids", "text"])
 

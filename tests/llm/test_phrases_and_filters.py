@@ -155,6 +155,7 @@ def test_encoding_equals_the_tokenizer(spark, vocabulary_file):
 def test_damaged_characters_decode_like_the_tokenizer(vocabulary_file):
     from tokenizers import Tokenizer
 
-    tokenizer, vocabulary = Tokenizer.from_file(vocabulary_file), byte_pairs.Vocabulary(vocabulary_file)
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    bytes_of = byte_pairs.token_bytes(byte_pairs.read_vocabulary(vocabulary_file))
     for ids in ([158], [64, 19526, 64], list(range(128, 256)), [50256, 197, 220]):
-        assert vocabulary.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
+        assert byte_pairs.decoded(ids, bytes_of) == tokenizer.decode(ids, skip_special_tokens=False)
