@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,18 @@ def filter_roster(df: DataFrame, roster: DataFrame | None) -> DataFrame:
     return df.join(roster.select("handle"), "handle", "left_semi").select(*df.columns)
 
 
-def discover_contests(rating_calls: DataFrame, roster: DataFrame) -> DataFrame:
+def discover_contests(rating_calls: DataFrame, roster: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Distinct contests in the tracked handles' rating histories.
 
     Each roster handle contributes its earliest usable ``user.rating`` call only;
     the name comes from the first entry in (roster line, entry position) order.
+    With ``per``, such as ``["poll_id"]``, each group of calls is treated alone.
     """
     calls = usable(rating_calls).withColumn("_handle", F.lower("request_key"))
     calls = calls.join(roster.select(F.col("handle").alias("_handle")), "_handle", "left_semi")
-    first = pick_call(calls, ["_handle"])
+    first = pick_call(calls, [*per, "_handle"])
     entries = rating_entries(first).join(roster.select("handle", "first_line"), "handle")
-    return entries.groupBy("contest_id").agg(
+    return entries.groupBy(*per, "contest_id").agg(
         F.min_by("contest_name", F.struct("first_line", "entry_pos")).alias("contest_name")
     )
 

@@ -48,13 +48,16 @@ def upsert(
     updates go through the merge join.  The rest are split off by an anti join
     against the distinct update keys — broadcast by the planner when that set
     is small, as it is for one poll — so the stored table is not shuffled.
+    An empty ``scope`` means that ``target`` holds nothing else.
     """
     insert_values = dict(insert_values or {})
-    scope = list(scope or keys)
+    scope = list(keys if scope is None else scope)
     columns = schema.fieldNames()
-    touched = updates.select(*scope).distinct()
-    passthrough = target.join(touched, scope, "left_anti").select(*columns)
-    target = target.join(touched, scope, "left_semi")
+    passthrough = None
+    if scope:
+        touched = updates.select(*scope).distinct()
+        passthrough = target.join(touched, scope, "left_anti").select(*columns)
+        target = target.join(touched, scope, "left_semi")
     t = target.select(*[F.col(c) for c in columns]).withColumn("_in_t", F.lit(True))
     u_cols = list(keys) + [c for c in [*supplied, *insert_only] if c not in keys]
     u = updates.select(*[F.col(c).alias(c if c in keys else f"_u_{c}") for c in u_cols]).withColumn(
@@ -76,7 +79,8 @@ def upsert(
             default = insert_values.get(c, F.lit(None))
             value = F.when(in_t, F.col(c)).otherwise(default)
         out.append(value.cast(field.dataType).alias(c))
-    return joined.select(*out).unionByName(passthrough)
+    merged = joined.select(*out)
+    return merged.unionByName(passthrough) if passthrough else merged
 
 
 def upsert_users(users: DataFrame, seen: DataFrame, as_of: datetime) -> DataFrame:
@@ -117,6 +121,7 @@ def upsert_results(
     updates: DataFrame,
     as_of: datetime,
     supplied: Sequence[str] = tuple(STANDINGS_COLUMNS),
+    scope: Sequence[str] = ("contest_id",),
 ) -> DataFrame:
     """Merge result updates, touching only the ``supplied`` columns.
 
@@ -136,11 +141,11 @@ def upsert_results(
             "score": F.lit(0),
             "computed_at": F.lit(as_of),
         },
-        scope=["contest_id"],
+        scope=scope,
     )
 
 
-def upsert_submissions(submissions: DataFrame, accepted: DataFrame) -> DataFrame:
+def upsert_submissions(submissions: DataFrame, accepted: DataFrame, scope: Sequence[str] | None = None) -> DataFrame:
     """Merge accepted submissions once per id; stored ids keep their first ``fetched_at``."""
     updates = accepted.select(
         "id",
@@ -158,6 +163,7 @@ def upsert_submissions(submissions: DataFrame, accepted: DataFrame) -> DataFrame
         ["handle", "contest_id", "problem_index", "verdict", "creation_time_seconds"],
         schemas.SUBMISSIONS,
         insert_only=["fetched_at"],
+        scope=scope,
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,19 @@ PROBLEM_RESULT_COLUMNS = [
 ]
 
 
-def solve_ranks(submissions: DataFrame) -> DataFrame:
+def solve_ranks(submissions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Number each tracked user's first accept per contest problem by time, then id.
 
     The first accept per (handle, contest, problem) is a partial aggregate;
     numbering uses :func:`sequence_number`, so a problem with a huge number of
     solvers is still ranked by many tasks.  Ranks in a problem are exactly 1..n.
+    With ``per``, each group of submissions is ranked alone.
     """
-    first = submissions.groupBy("handle", "contest_id", "problem_index").agg(
+    first = submissions.groupBy(*per, "handle", "contest_id", "problem_index").agg(
         F.min(F.struct("creation_time_seconds", "id")).alias("_first")
     )
     first = first.select(
+        *per,
         "contest_id",
         "problem_index",
         "handle",
@@ -43,7 +47,7 @@ def solve_ranks(submissions: DataFrame) -> DataFrame:
         F.col("_first.creation_time_seconds").alias("creation_time_seconds"),
     )
     order = [F.col("creation_time_seconds").asc_nulls_first(), F.col("submission_id").asc_nulls_first()]
-    return sequence_number(first, order, partition_by=["contest_id", "problem_index"], name="solve_rank")
+    return sequence_number(first, order, partition_by=[*per, "contest_id", "problem_index"], name="solve_rank")
 
 
 def score_results(results: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -17,6 +17,7 @@ from podium.sources.responses import request_contest_id
 ROSTER_SOURCE = "handles.txt"
 LISTED_SOURCE = "contests.txt"
 SUBMISSIONS_SOURCE = "submissions"
+RANKS_SOURCE = "ranks"
 
 # Phase names of the live contest's schedule.
 PHASES = ["OPEN", "SET_B", "SET_C", "FREEZE", "CLOSE"]

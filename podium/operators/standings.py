@@ -8,6 +8,8 @@ their problem inside the same task (no join, no shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,27 +121,29 @@ def flatten_standings(credited: DataFrame) -> DataFrame:
     return pair_results(credited, keep).select(*FLAT_COLUMNS)
 
 
-def earliest_usable(standings_calls: DataFrame, contest_ids: DataFrame | None = None) -> DataFrame:
-    """Each contest's earliest usable standings call (``fetched_at``, then ``poll_id``)."""
+def earliest_usable(standings_calls: DataFrame, contest_ids: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """Each contest's earliest usable standings call (``fetched_at``, then ``poll_id``), for each ``per`` group of calls."""
     calls = with_contest_id(usable(standings_calls))
     if contest_ids is not None:
-        calls = calls.join(contest_ids.select("contest_id").distinct(), "contest_id", "left_semi")
-    return pick_call(calls, ["contest_id"])
+        calls = calls.join(contest_ids.select(*per, "contest_id").distinct(), [*per, "contest_id"], "left_semi")
+    return pick_call(calls, [*per, "contest_id"])
 
 
-def latest_usable(standings_calls: DataFrame) -> DataFrame:
-    """Each contest's latest usable standings call (``fetched_at``, then ``poll_id``)."""
-    return pick_call(with_contest_id(usable(standings_calls)), ["contest_id"], latest=True)
+def latest_usable(standings_calls: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each contest's latest usable standings call (``fetched_at``, then ``poll_id``), for each ``per`` group of calls."""
+    return pick_call(with_contest_id(usable(standings_calls)), [*per, "contest_id"], latest=True)
 
 
-def contest_dimension(standings_calls: DataFrame, fallback_names: DataFrame | None) -> DataFrame:
+def contest_dimension(standings_calls: DataFrame, fallback_names: DataFrame | None, per: Sequence[str] = ()) -> DataFrame:
     """Contest rows from each contest's earliest standings header.
 
     ``name`` is the header's non-empty name, else the fallback (discovered) name,
     else ``''``; absent start and duration become 0 (start 1970-01-01).
+    With ``per``, each group of calls gives contest rows of its own.
     """
     calls = with_contest_id(usable(standings_calls)).where(F.col("result.contest").isNotNull())
-    first = pick_call(calls, ["contest_id"]).select(
+    first = pick_call(calls, [*per, "contest_id"]).select(
+        *per,
         "contest_id",
         F.col("result.contest.name").alias("header_name"),
         F.coalesce(F.col("result.contest.startTimeSeconds"), F.lit(0)).alias("start_seconds"),
@@ -147,14 +151,15 @@ def contest_dimension(standings_calls: DataFrame, fallback_names: DataFrame | No
     )
     if fallback_names is not None:
         first = first.join(
-            fallback_names.select("contest_id", F.col("contest_name").alias("fallback_name")),
-            "contest_id",
+            fallback_names.select(*per, "contest_id", F.col("contest_name").alias("fallback_name")),
+            [*per, "contest_id"],
             "left",
         )
     else:
         first = first.withColumn("fallback_name", F.lit(None).cast("string"))
     name = F.coalesce(F.when(F.col("header_name") != "", F.col("header_name")), F.col("fallback_name"), F.lit(""))
     return first.select(
+        *per,
         "contest_id",
         name.alias("name"),
         F.timestamp_seconds("start_seconds").alias("start_time"),
@@ -162,16 +167,17 @@ def contest_dimension(standings_calls: DataFrame, fallback_names: DataFrame | No
     )
 
 
-def attempt_counts(standings_calls: DataFrame) -> DataFrame:
+def attempt_counts(standings_calls: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Wrong-attempt count per (contest, handle, problem) from each contest's latest standings.
 
     For a problem index repeated in ``problems`` only its last position counts
     (a row too short to reach it contributes nothing for that index); for a
-    handle on several rows the last row holding the position wins.
+    handle on several rows the last row holding the position wins.  With
+    ``per``, each group of calls is counted alone.
     """
-    latest = latest_usable(standings_calls)
+    latest = latest_usable(standings_calls, per)
     credited = credited_rows(latest, require_contest=False)
-    keep = ["contest_id", "handle", "row_pos"]
+    keep = [*per, "contest_id", "handle", "row_pos"]
     # Mark positions whose index does not occur again later in ``problems``.
     last_marked = credited.withColumn(
         "problems",
@@ -210,44 +216,26 @@ def attempt_counts(standings_calls: DataFrame) -> DataFrame:
             )
         ).alias("pos", "pr"),
     ).where(F.col("pr.is_last"))
-    return exploded.groupBy("contest_id", "handle", F.col("pr.problem_index").alias("problem_index")).agg(
+    return exploded.groupBy(*per, "contest_id", "handle", F.col("pr.problem_index").alias("problem_index")).agg(
         F.max_by(F.coalesce(F.col("pr.rejected"), F.lit(0)), F.col("row_pos")).cast("int").alias("wrong_submissions")
     )
 
 
-RESULT_COLUMNS = ["handle", "contest_id", "problem_index", "problem_rating", "verdict", "wrong_submissions", "solved"]
-
+def combine_standings(standings_calls: DataFrame, new: DataFrame, listed: DataFrame, roster: DataFrame) -> DataFrame:
+    """One result per (handle, contest, problem) of the contests that a batch loads.
 
-def path_results(standings_calls: DataFrame, contest_ids: DataFrame, roster: DataFrame | None, path: str) -> DataFrame:
-    """Flattened results of one ingest path: each chosen contest's earliest usable response.
-
-    With a roster only tracked handles are kept; the roster filter runs on the
-    credited rows, before their results are exploded.
+    ``listed`` contests are loaded for everyone and ``new`` ones for tracked
+    handles, each from its earliest usable response; for a contest that is both, the
+    listed path wins.  Of several rows or positions the last counts.
     """
-    credited = credited_rows(earliest_usable(standings_calls, contest_ids))
-    if roster is not None:
-        credited = credited.join(roster.select("handle"), "handle", "left_semi")
-    flat = pair_results(credited, ["contest_id", "row_pos", "handle", "display_name", "poll_id", "fetched_at"])
-    return flat.withColumn("path", F.lit(path))
-
-
-def combine_standings(roster_rows: DataFrame, listed_rows: DataFrame) -> DataFrame:
-    """One result per (handle, contest, problem): the listed path wins, then the last row and position."""
-    priority = F.when(F.col("path") == LISTED_PATH, F.lit(1)).otherwise(F.lit(0))
-    both = roster_rows.unionByName(listed_rows).withColumn("_prio", priority)
-    picked = both.groupBy("handle", "contest_id", "problem_index").agg(
-        F.max_by(
-            F.struct("problem_rating", "verdict", "wrong_submissions", "solved", "path"),
-            F.struct("_prio", "row_pos", "pos"),
-        ).alias("v")
+    is_listed = listed.select("contest_id").distinct().withColumn("path", F.lit(LISTED_PATH))
+    chosen = is_listed.unionByName(
+        new.select("contest_id").distinct().join(is_listed, "contest_id", "left_anti").withColumn("path", F.lit(ROSTER_PATH))
     )
-    return picked.select(
-        "handle",
-        "contest_id",
-        "problem_index",
-        "v.problem_rating",
-        "v.verdict",
-        "v.wrong_submissions",
-        "v.solved",
-        "v.path",
+    credited = credited_rows(earliest_usable(standings_calls)).join(chosen, "contest_id")
+    tracked = roster.select("handle").withColumn("is_tracked", F.lit(True))
+    credited = credited.join(tracked, "handle", "left").where((F.col("path") == LISTED_PATH) | F.col("is_tracked"))
+    picked = pair_results(credited, ["contest_id", "row_pos", "handle", "path"]).groupBy("handle", "contest_id", "problem_index").agg(
+        F.max_by(F.struct("problem_rating", "verdict", "wrong_submissions", "solved", "path"), F.struct("row_pos", "pos")).alias("v")
     )
+    return picked.select("handle", "contest_id", "problem_index", "v.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def page_summaries(status_calls: DataFrame) -> DataFrame:
     )
 
 
-def recent_pages(status_calls: DataFrame, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
-    """Pages kept by the paging stop rule, per (poll, contest) run in page order.
+def walked_pages(status_calls: DataFrame, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Pages up to the end of each (poll, contest) run, in page order; ``is_kept`` is false for one that gave nothing.
 
     ``cutoff`` is the poll's earliest status-call time minus ``lookback_seconds``.
     A failed, malformed or empty page ends the run and is not kept; a kept page
@@ -45,11 +47,17 @@ def recent_pages(status_calls: DataFrame, lookback_seconds: int = DEFAULT_LOOKBA
     blocked = F.coalesce(F.max(ends_run.cast("int")).over(run), F.lit(0)) == 1
     return (
         pages.withColumn("_blocked", blocked)
-        .where(good & ~F.col("_blocked"))
-        .select("poll_id", "contest_id", "page_no", "fetched_at", "n_rows", "min_creation")
+        .where(~F.col("_blocked"))
+        .select("poll_id", "contest_id", "page_no", "fetched_at", "outcome", "n_rows", "min_creation", good.alias("is_kept"))
     )
 
 
+def recent_pages(status_calls: DataFrame, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Pages kept by the paging stop rule; see :func:`walked_pages`."""
+    kept = walked_pages(status_calls, lookback_seconds).where("is_kept")
+    return kept.select("poll_id", "contest_id", "page_no", "fetched_at", "n_rows", "min_creation")
+
+
 def accepted_sightings(status_calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Every sighting of an accepted submission by a tracked lead member."""
     elems = status_elements(status_calls)
@@ -60,20 +68,21 @@ def accepted_sightings(status_calls: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def accepted_submissions(sightings: DataFrame) -> DataFrame:
-    """One row per accepted submission id, taken from its earliest sighting.
+def accepted_submissions(sightings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per accepted submission id (and ``per`` group), taken from its earliest sighting.
 
     Overlapping polls list the same submission again and again; the
     aggregation combines repeats map-side before the shuffle on ``id``.
     """
     order = F.struct("fetched_at", "poll_id", "page_no", "pos")
-    picked = sightings.groupBy(F.col("submission_id").alias("id")).agg(
+    picked = sightings.groupBy(*per, F.col("submission_id").alias("id")).agg(
         F.min_by(
             F.struct("handle", "contest_id", "problem_index", "creation_time_seconds", "fetched_at", "lead_handle"),
             order,
         ).alias("v")
     )
     return picked.select(
+        *per,
         "id",
         "v.handle",
         "v.contest_id",
@@ -102,3 +111,32 @@ def affected_problems(accepted: DataFrame) -> DataFrame:
 def affected_results(results: DataFrame, touched: DataFrame) -> DataFrame:
     """Stored results of the touched (contest, problem) pairs, whatever their handle or age."""
     return results.join(touched.select("contest_id", "problem_index"), ["contest_id", "problem_index"], "left_semi")
+
+
+def submission_coverage(status_calls: DataFrame) -> DataFrame:
+    """Stretches of each contest's submission feed that runs have read without a gap.
+
+    A run covers all ids from the smallest to the largest on its kept pages, and
+    also all smaller ones if it walked on to an empty page.  Runs that leave
+    no id between them belong to one stretch.  ``gap_after_id`` is the last id of the stretch below:
+    submissions between it and ``first_id`` may never have been read.
+    """
+    run = ["poll_id", "contest_id"]
+    to_the_end = (F.col("outcome") == "ok") & (F.col("n_rows") == 0)
+    ends = walked_pages(status_calls).groupBy(*run).agg(F.bool_or(to_the_end).alias("has_all_before"))
+    listed = status_elements(kept_page_calls(status_calls)).where("submission_id is not null").select(*run, "submission_id")
+    runs = listed.groupBy(*run).agg(F.min("submission_id").alias("low"), F.max("submission_id").alias("high")).join(ends, run)
+    runs = runs.withColumn("low", F.when(~F.col("has_all_before"), F.col("low")))  # NULL: from the first id on, sorted first
+    order = Window.partitionBy("contest_id").orderBy("low", "high", "poll_id")
+    read_to = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("is_first", F.coalesce(F.col("low") > read_to + 1, F.lit(False)).cast("int"))
+    runs = runs.withColumn("stretch", F.sum("is_first").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    counted = runs.groupBy("contest_id", "stretch").agg(F.count(F.lit(1)).alias("n_runs"))
+    ids = listed.join(runs.select(*run, "stretch"), run).select("contest_id", "stretch", "submission_id").distinct()
+    stretches = ids.groupBy("contest_id", "stretch").agg(
+        F.min("submission_id").alias("first_id"), F.max("submission_id").alias("last_id"), F.count(F.lit(1)).alias("n_submissions")
+    )
+    below = F.lag("last_id").over(Window.partitionBy("contest_id").orderBy("stretch"))
+    return stretches.join(counted, ["contest_id", "stretch"]).select(
+        "contest_id", "first_id", "last_id", "n_runs", "n_submissions", below.alias("gap_after_id")
+    )

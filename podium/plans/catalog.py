@@ -12,6 +12,7 @@ number their run ``1 + the largest stored poll id`` unless told otherwise.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.functions.scoring import DEFAULT_POLICY, ScoringPolicy
+from podium.operators import catch_up as cu
 from podium.operators import dimensions as dim
 from podium.operators import history as hist
 from podium.operators import merge
@@ -29,6 +31,7 @@ from podium.operators import submissions as subs
 from podium.plans import jobs
 from podium.session import checkpoint_root, join_path, new_run_dir
 from podium.sources import lists, responses as rsp
+from podium.sources.contest_table import ContestTable
 from podium.sources.tables import conform_schema as conform, load_table, read_table as scan_table
 
 # The run time batch jobs stamp on the rows they create.
@@ -51,13 +54,10 @@ def _listed(spark: SparkSession, root: str) -> DataFrame:
     return lists.read_contest_list(_t(spark, root, "list_files"))
 
 
-def _write(spark: SparkSession, name: str, df: DataFrame, table: str | None = None, partition_by: str | None = None) -> DataFrame:
+def _write(spark: SparkSession, name: str, df: DataFrame, table: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder and return the read-back."""
     path = new_run_dir(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     if table:
         schema = schemas.TABLES[table]
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -65,6 +65,17 @@ def _write(spark: SparkSession, name: str, df: DataFrame, table: str | None = No
     return back.select(*df.columns)
 
 
+def _rewrite(spark: SparkSession, root: str, name: str, contests: DataFrame, change) -> DataFrame:
+    """The stored results after ``change`` of those of ``contests``; only these contests are written."""
+    results = ContestTable(spark, "problem_results", _t(spark, root, "problem_results"), new_run_dir(spark, name))
+    return results.rewrite(contests, change)
+
+
+def _settled(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written once for the several branches of a plan that read it."""
+    return _write(spark, name, df)
+
+
 def _next_poll(*tables: DataFrame) -> int:
     """1 + the largest stored poll id over the given tables (a one-row aggregate)."""
     best = None
@@ -161,11 +172,9 @@ def attempt_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _combined(spark: SparkSession, root: str) -> DataFrame:
-    landing = _landing(spark, root)
-    roster = _roster(spark, root)
-    roster_rows = st.path_results(landing.standings, new_contests(spark, root), roster, st.ROSTER_PATH)
-    listed_rows = st.path_results(landing.standings, _listed(spark, root), None, st.LISTED_PATH)
-    return st.combine_standings(roster_rows, listed_rows)
+    return st.combine_standings(
+        _landing(spark, root).standings, new_contests(spark, root), _listed(spark, root), _roster(spark, root)
+    )
 
 
 def combine_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +192,11 @@ def contest_universe(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ submissions
 
 
+def submission_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of each contest's submission feed read without a gap, and where submissions may be missing."""
+    return subs.submission_coverage(_settled(spark, "status_calls", _landing(spark, root).status))
+
+
 def recent_pages(spark: SparkSession, root: str) -> DataFrame:
     """Status pages kept by the paging stop rule, per poll and contest."""
     return subs.recent_pages(_landing(spark, root).status).select(
@@ -243,15 +257,16 @@ def score_results(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_scores(spark: SparkSession, root: str) -> DataFrame:
     """Stored results with solved rows still at zero scored; written as the next state."""
-    out = rk.backfill_scores(_t(spark, root, "problem_results"), DEFAULT_POLICY)
-    return _write(spark, "backfill_scores", out, "problem_results", "contest_id")
+    pending = _t(spark, root, "problem_results").where(F.coalesce("solved", F.lit(False)) & (F.col("score") == 0))
+    return _rewrite(spark, root, "backfill_scores", pending, lambda rows: rk.backfill_scores(rows, DEFAULT_POLICY))
 
 
 def rescore_all(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Old score and score under ``policy`` per result; the rescored table is written as the next state."""
     results = _t(spark, root, "problem_results")
-    _write(spark, "rescore_all", rk.rescore_table(results, policy), "problem_results", "contest_id")
-    return rk.rescore_all(results, policy)
+    compared = rk.rescore_all(results, policy)
+    _rewrite(spark, root, "rescore_all", compared.where("delta != 0"), lambda rows: rk.rescore_table(rows, policy))
+    return compared
 
 
 def solve_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -261,9 +276,9 @@ def solve_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_solve_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Stored results with solve ranks from all stored accepts written in and rescored (next state)."""
-    ranks = rk.solve_ranks(_t(spark, root, "submissions"))
-    out = rk.apply_solve_ranks(_t(spark, root, "problem_results"), ranks, DEFAULT_POLICY)
-    return _write(spark, "apply_solve_ranks", out, "problem_results", "contest_id")
+    submissions = _t(spark, root, "submissions")
+    ranks = rk.solve_ranks(submissions)
+    return _rewrite(spark, root, "apply_solve_ranks", submissions, lambda rows: rk.apply_solve_ranks(rows, ranks, DEFAULT_POLICY))
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -286,16 +301,16 @@ def leaderboard_from_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Solved results of touched problems with wrong counts refreshed from the latest standings (next state)."""
-    landing = _landing(spark, root)
-    fetched = st.with_contest_id(rsp.usable(landing.standings)).select("contest_id")
-    out = rk.refresh_attempts(
-        _t(spark, root, "problem_results"),
-        st.attempt_counts(landing.standings),
-        fetched,
-        affected_problems(spark, root),
-        DEFAULT_POLICY,
+    latest = _settled(spark, "latest_standings", st.latest_usable(_landing(spark, root).standings))
+    touched = _settled(spark, "touched_problems", affected_problems(spark, root))
+    counts, fetched = st.attempt_counts(latest), latest.select("contest_id")
+    return _rewrite(
+        spark,
+        root,
+        "refresh_attempts",
+        touched.join(fetched, "contest_id", "left_semi"),
+        lambda rows: rk.refresh_attempts(rows, counts, fetched, touched, DEFAULT_POLICY),
     )
-    return _write(spark, "refresh_attempts", out, "problem_results", "contest_id")
 
 
 def scoring_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +331,8 @@ def scoring_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Stored users after merging every handle seen in the batch; creation times survive (next state)."""
-    out = merge.upsert_users(_t(spark, root, "users"), _seen_handles(spark, root), as_of)
+    seen = _settled(spark, "seen_handles", _seen_handles(spark, root))
+    out = merge.upsert_users(_t(spark, root, "users"), seen, as_of)
     return _write(spark, "upsert_users", out, "users")
 
 
@@ -328,8 +344,8 @@ def upsert_contests(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_results(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Stored results after merging both standings paths, touching only the supplied columns (next state)."""
-    out = merge.upsert_results(_t(spark, root, "problem_results"), _combined(spark, root), as_of)
-    return _write(spark, "upsert_results", out, "problem_results", "contest_id")
+    updates = _settled(spark, "standings_results", _combined(spark, root))
+    return _rewrite(spark, root, "upsert_results", updates, lambda rows: merge.upsert_results(rows, updates, as_of, scope=()))
 
 
 def upsert_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -460,10 +476,7 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     roster = _roster(spark, root)
     discovered = dim.discover_contests(rating, roster)
     new = dim.new_contests(discovered, _t(spark, root, "contests"))
-    combined = st.combine_standings(
-        st.path_results(standings, new, roster, st.ROSTER_PATH),
-        st.path_results(standings, _listed(spark, root), None, st.LISTED_PATH),
-    )
+    combined = st.combine_standings(standings, new, _listed(spark, root), roster)
     accepted = subs.accepted_submissions(subs.accepted_sightings(status, roster))
     call_cols = [*rsp.CALL_COLUMNS, "outcome"]
     calls = standings.select(*call_cols).unionByName(status.select(*call_cols))
@@ -551,7 +564,7 @@ def roster_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_A
 def listed_standings_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """Cycle steps: both standings paths, the listed one winning; returns the next results."""
     cycle, state = _cycle(spark, root, "listed_standings_job", as_of)
-    state = jobs.roster_standings_job(cycle, state, write=False)
+    state = jobs.roster_standings_job(cycle, state)
     state = jobs.listed_standings_job(cycle, state)
     return _finish(cycle, state).problem_results
 
@@ -589,6 +602,97 @@ def publish_leaderboard_job(spark: SparkSession, root: str, as_of: datetime = RU
     return board
 
 
+def catch_up_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Load results that newly tracked handles lack in contests loaded before; returns counts per handle.
+
+    Everything comes from responses that have landed already.  Pairs of handle and
+    contest without one are written as a list of what to fetch.
+    """
+    return catch_up(spark, jobs.State.load(spark, root), _landing(spark, root), _roster(spark, root), as_of)[1]
+
+
+def catch_up(
+    spark: SparkSession, state: jobs.State, landing: jobs.Landing, roster: DataFrame, as_of: datetime
+) -> tuple[jobs.State, DataFrame]:
+    """The state after :func:`catch_up_job` and its report; a second run on that state loads nothing."""
+    latest = _settled(spark, "latest_standings", cu.latest_standings(landing.standings))
+    landed = _settled(spark, "landed_results", cu.landed_results(latest, roster))
+    entries = rsp.rating_entries(landing.rating)
+    rated = _settled(spark, "rated_contests", cu.rated_contests(entries, state.problem_results, latest, landed, roster))
+    _write(spark, "contests_to_fetch", rated.where(F.col("outcome") == cu.TO_FETCH).drop("outcome"))
+    new = _settled(spark, "new_results", landed.join(rated.where(F.col("outcome") == cu.LOADED), cu.PAIR, "left_semi"))
+    results = ContestTable(spark, "problem_results", state.problem_results, new_run_dir(spark, "catch_up_job"))
+
+    def add(rows: DataFrame) -> DataFrame:
+        added = merge.upsert_results(rows.limit(0), new, as_of, scope=())
+        return rows.unionByName(rk.backfill_scores(added, DEFAULT_POLICY))
+
+    names = new.groupBy("handle").agg(F.min("display_name").alias("display_name"))
+    contests = st.contest_dimension(landing.standings, None).join(new.select("contest_id").distinct(), "contest_id", "left_semi")
+    after = replace(
+        state,
+        users=_write(spark, "users", merge.upsert_users(state.users, dim.new_users(names, state.users), as_of), "users"),
+        contests=_write(spark, "contests", merge.upsert_contests(state.contests, dim.new_contests(contests, state.contests)), "contests"),
+        problem_results=results.rewrite(new, add),
+    )
+    return after, cu.catch_up_report(rated, roster)
+
+
+def reveal_board_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """The board as frozen at the FREEZE boundary beside the final one, for the reveal after the contest.
+
+    Polls whose last call was made before the boundary go through one cycle, all
+    others through a second on the state that the first left.  Without a boundary nothing is late.
+    """
+    calls = _t(spark, root, "api_responses")
+    freeze = _t(spark, root, "contest_schedule").where("phase = 'FREEZE'").agg(F.min("at_time")).first()[0]
+    last_call = calls.groupBy("poll_id").agg(F.max("fetched_at").alias("last_call"))
+    late = last_call.where(F.col("last_call") >= F.lit(freeze)).select("poll_id")
+    boards = []
+    cycle, state = _cycle(spark, root, "reveal_board_job", as_of)
+    for poll, own in enumerate((calls.join(late, "poll_id", "left_anti"), calls.join(late, "poll_id", "left_semi")), cycle.poll_id):
+        landing = jobs.Landing(own.select(*calls.columns), persist=True)
+        writer = jobs.StateWriter(spark, new_run_dir(spark, "reveal_board_job"))
+        try:
+            state, board = jobs.run_cycle(replace(cycle, landing=landing, poll_id=poll, writer=writer, log_entries=[], stats={}, failed_steps=[]), state)
+        finally:
+            landing.release()
+        boards.append(board)
+    frozen = boards[0].select(
+        "handle", F.col("rank").alias("frozen_rank"), F.col("total_score").alias("frozen_total"), F.col("problems_solved").alias("before")
+    )
+    return boards[1].join(frozen, "handle", "left").select(
+        "handle",
+        "display_name",
+        "frozen_rank",
+        "frozen_total",
+        F.col("rank").alias("final_rank"),
+        F.col("total_score").alias("final_total"),
+        (F.col("problems_solved") - F.coalesce("before", F.lit(0))).alias("new_solves"),
+    )
+
+
+def apply_policy_job(
+    spark: SparkSession,
+    root: str,
+    policy: ScoringPolicy = ScoringPolicy(
+        base_score=200.0, top_multiplier=2.0, penalty_floor=0.5, penalty_per_wrong=0.05, default_difficulty=1.2
+    ),
+) -> DataFrame:
+    """Score all stored results under changed constants and show how the board moves."""
+    policy.validate()
+    users, results = _t(spark, root, "users"), _t(spark, root, "problem_results")
+    changed = rk.rescore_all(results, policy).where("delta != 0")
+    rescored = _rewrite(spark, root, "apply_policy_job", changed, lambda rows: rk.rescore_table(rows, policy))
+
+    def board(scored: DataFrame, prefix: str) -> DataFrame:
+        ranked = rk.leaderboard_ranks(rk.leaderboard(users, scored))
+        return ranked.select("handle", F.col("rank").alias(f"{prefix}_rank"), F.col("total_score").alias(f"{prefix}_total"))
+
+    both = users.select("handle", "display_name").join(board(results, "old"), "handle").join(board(rescored, "new"), "handle")
+    return both.withColumn("rank_change", F.col("old_rank") - F.col("new_rank"))
+
+
 def run_cycle(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
     """One full fetch-and-score cycle over the landed batch; returns the published board."""
     cycle, state = _cycle(spark, root, "run_cycle", as_of)

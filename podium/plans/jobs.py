@@ -12,15 +12,17 @@ One cycle, in order:
 6. finalize      — refresh wrong counts of touched solved results, rescore;
 7. publish       — rank the board, append it as this poll's snapshot.
 
-Every step returns the next state of the tables it changes; ``StateWriter``
-writes each to a fresh folder under the run root and reads it back, which cuts
-lineage between steps (a lost executor recomputes one step, not the cycle).
-A failing step is logged and the cycle continues on the state it had.
+Every step writes the next state of the tables it changes and returns it read
+back, which cuts lineage between steps (a lost executor recomputes one step, not
+the cycle).  Of the results, only the contests that a step touches are written.
+A failing step is logged and the cycle continues on the state it had; each
+standings path stores its own rows, so one can fail without the other.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -35,9 +37,10 @@ from podium.operators import dimensions as dim
 from podium.operators import standings as st
 from podium.operators import submissions as subs
 from podium.operators import merge
-from podium.operators.history import normalise_log, snapshot_rows
+from podium.operators.history import normalise_log, snapshot_rows, write_poll_partition
 from podium.operators.merge import upsert_contests, upsert_results, upsert_submissions, upsert_users
 from podium.operators.ranking import (
+    RESULT_KEY,
     apply_solve_ranks,
     backfill_scores,
     leaderboard,
@@ -45,9 +48,10 @@ from podium.operators.ranking import (
     refresh_attempts,
     solve_ranks,
 )
-from podium.operators.reports import LISTED_SOURCE, ROSTER_SOURCE, SUBMISSIONS_SOURCE
-from podium.session import join_path
+from podium.operators.reports import LISTED_SOURCE, RANKS_SOURCE, ROSTER_SOURCE, SUBMISSIONS_SOURCE
+from podium.session import join_path, remove_dir, work_root
 from podium.sources import responses as rsp
+from podium.sources.contest_table import ContestTable
 from podium.sources.lists import read_contest_list, roster_handles
 from podium.sources.tables import load_table
 
@@ -66,18 +70,11 @@ class State:
     submissions: DataFrame
     fetch_log: DataFrame
     leaderboard_snapshots: DataFrame
-    # Tables whose value is a plan over earlier steps, not yet written.
-    pending: frozenset = frozenset()
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "State":
         return cls(**{name: load_table(spark, root, name) for name in STATE_TABLES})
 
-    def change(self, **tables: DataFrame) -> "State":
-        """Next state with ``tables`` replaced by unwritten plans."""
-        return replace(self, pending=self.pending | frozenset(tables), **tables)
-
-
 class Landing:
     """Parsed views of a batch of landed API calls, each body parsed once."""
 
@@ -117,35 +114,34 @@ class Landing:
 class StateWriter:
     """Writes next table states to fresh numbered folders under ``root`` and reads them back."""
 
-    PARTITIONS = {"problem_results": "contest_id"}
-
     def __init__(self, spark: SparkSession, root: str, history_root: str | None = None):
         self.spark = spark
         self.root = root
         self.history_root = history_root or root
         self.step = 0
-        self.written: dict[str, str] = {}
-
-    def path(self, name: str) -> str:
-        return join_path(self.root, name)
+        self.by_contest: dict[str, ContestTable] = {}
 
-    def save(self, name: str, df: DataFrame, table: str | None = None) -> DataFrame:
-        table = table or name
-        schema = schemas.TABLES[table]
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the next state of table ``name``."""
+        schema = schemas.TABLES[name]
         self.step += 1
         path = join_path(self.root, f"{self.step:03d}-{name}")
-        writer = df.select(*schema.fieldNames()).write.mode("overwrite")
-        part = self.PARTITIONS.get(table)
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(path)
-        self.written[table] = path
+        df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-    def settle(self, state: "State") -> "State":
-        """Write every pending table of ``state`` and return the state over the written copies."""
-        tables = {name: self.save(name, getattr(state, name)) for name in STATE_TABLES if name in state.pending}
-        return replace(state, pending=frozenset(), **tables)
+    def rewrite(self, name: str, current: DataFrame, contests: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the rows that ``change`` makes of those of ``contests``; all other contests stay where they are.
+
+        ``current`` is the table as the last rewrite left it, or as it was stored.
+        """
+        if name not in self.by_contest:
+            self.by_contest[name] = ContestTable(self.spark, name, current, join_path(self.root, name))
+        return self.by_contest[name].rewrite(contests, change)
+
+    def discard(self) -> None:
+        """Delete everything this writer wrote under its root; for results that were copied elsewhere."""
+        if self.step:
+            remove_dir(self.spark, self.root)
 
     def save_any(self, name: str, df: DataFrame) -> DataFrame:
         """Write a side output (quarantine, statistics) without a declared schema."""
@@ -184,16 +180,14 @@ class Cycle:
     log_entries: list[tuple[str, str, int, str | None]] = field(default_factory=list)
     stats: dict[str, int] = field(default_factory=dict)
     failed_steps: list[str] = field(default_factory=list)
-    # Standings paths planned but not yet merged into the state.
-    standings_parts: list = field(default_factory=list)
 
     @cached_property
     def roster(self) -> DataFrame:
-        return roster_handles(self.list_files)
+        return self.landing.hold(roster_handles(self.list_files))
 
     @cached_property
     def listed(self) -> DataFrame:
-        return read_contest_list(self.list_files)
+        return self.landing.hold(read_contest_list(self.list_files))
 
     @cached_property
     def roster_present(self) -> bool:
@@ -228,8 +222,8 @@ def quarantine(cycle: Cycle, endpoints: tuple[str, ...] = (rsp.RATING, rsp.STAND
     return cycle.writer.save_any("quarantine", calls.where(F.col("outcome") != "ok"))
 
 
-def _log(cycle: Cycle, source: str, processed: int, failed: int) -> None:
-    status = "error" if failed else "success"
+def _log(cycle: Cycle, source: str, processed: int, failed: int = 0, is_fatal: bool = True) -> None:
+    status = "error" if failed and is_fatal else "success"
     error = f"failed: {failed}" if failed else None
     cycle.log_entries.append((source, status, processed, error))
 
@@ -257,7 +251,7 @@ class StandingsUpdates:
     results: DataFrame
 
 
-def _standings_updates(cycle: Cycle, contest_ids: DataFrame, roster, path: str, fallback) -> StandingsUpdates:
+def _standings_updates(cycle: Cycle, contest_ids: DataFrame, roster, fallback) -> StandingsUpdates:
     """Plan one standings path over each chosen contest's earliest usable response."""
     calls = cycle.landing.standings
     first = st.earliest_usable(calls, contest_ids)
@@ -274,39 +268,20 @@ def _standings_updates(cycle: Cycle, contest_ids: DataFrame, roster, path: str,
     return StandingsUpdates(
         seen=_seen_handles(credited),
         dims=st.contest_dimension(chosen, fallback),
-        results=flat.withColumn("path", F.lit(path)),
+        results=flat,
     )
 
 
-def _ranked_union(parts: list[DataFrame], key: str) -> DataFrame:
-    """One row per ``key``; a later part wins over an earlier one."""
-    tagged = [df.withColumn("_part", F.lit(i)) for i, df in enumerate(parts)]
-    union = tagged[0]
-    for df in tagged[1:]:
-        union = union.unionByName(df)
-    return merge.latest_per_key(union, [key], ["_part"]).drop("_part")
-
-
-def _apply_standings(cycle: Cycle, state: State) -> State:
-    """Merge every planned standings path into users, contests and results, one upsert per table.
-
-    Paths are applied as if one after the other (a later path wins on the
-    same key), but each table goes through a single merge join.
-    """
-    parts = cycle.standings_parts
-    if not parts:
-        return state
-    cycle.standings_parts = []
-    seen = _ranked_union([p.seen for p in parts], "handle")
-    dims = _ranked_union([p.dims for p in parts], "contest_id")
-    results = [p.results for p in parts]
-    updates = st.combine_standings(results[0].limit(0), results[0]) if len(results) == 1 else st.combine_standings(*results)
-    updates = _hold(cycle, updates)
-    return state.change(
-        users=upsert_users(state.users, _hold(cycle, seen), cycle.as_of),
-        contests=upsert_contests(state.contests, _hold(cycle, dims)),
-        problem_results=upsert_results(state.problem_results, updates, cycle.as_of),
+def _load(cycle: Cycle, state: State, new: StandingsUpdates) -> State:
+    """Store what one standings path supplies.  The results come last, so a failed write leaves the state as it was."""
+    writer = cycle.writer
+    updates = writer.save_any("standings-results", merge.latest_per_key(new.results, RESULT_KEY, ["row_pos", "pos"]))
+    users = writer.save("users", upsert_users(state.users, _hold(cycle, new.seen), cycle.as_of))
+    contests = writer.save("contests", upsert_contests(state.contests, _hold(cycle, new.dims)))
+    results = writer.rewrite(
+        "problem_results", state.problem_results, updates, lambda rows: upsert_results(rows, updates, cycle.as_of, scope=())
     )
+    return replace(state, users=users, contests=contests, problem_results=results)
 
 
 def _hold(cycle: Cycle, df: DataFrame) -> DataFrame:
@@ -314,32 +289,33 @@ def _hold(cycle: Cycle, df: DataFrame) -> DataFrame:
     return cycle.landing.hold(df)
 
 
-def roster_standings_job(cycle: Cycle, state: State, write: bool = True) -> State:
+def roster_standings_job(cycle: Cycle, state: State) -> State:
     """Discover contests from tracked histories and load new ones for tracked handles."""
     discovered = dim.discover_contests(cycle.landing.rating, cycle.roster)
     new = _hold(cycle, dim.new_contests(discovered, state.contests))
     attempted = new.count()
     failed = _failed_calls(cycle.landing.standings, new)
-    cycle.standings_parts.append(_standings_updates(cycle, new, cycle.roster, st.ROSTER_PATH, discovered))
+    state = _load(cycle, state, _standings_updates(cycle, new, cycle.roster, discovered))
     _log(cycle, ROSTER_SOURCE, attempted, failed)
-    return cycle.writer.settle(_apply_standings(cycle, state)) if write else state
+    return state
 
 
-def listed_standings_job(cycle: Cycle, state: State, write: bool = True) -> State:
-    """Load the listed contests' standings for every participant; these rows win."""
+def listed_standings_job(cycle: Cycle, state: State) -> State:
+    """Load the listed contests' standings for every participant; these rows win over earlier ones."""
     listed_rows = cycle.listed.count()
     ids = cycle.listed.select("contest_id").distinct()
     failed = _failed_calls(cycle.landing.standings, ids)
-    cycle.standings_parts.append(_standings_updates(cycle, ids, None, st.LISTED_PATH, None))
+    state = _load(cycle, state, _standings_updates(cycle, ids, None, None))
     _log(cycle, LISTED_SOURCE, listed_rows, failed)
-    state = _apply_standings(cycle, state)
-    return cycle.writer.settle(state) if write else state
+    return state
 
 
 def backfill_job(cycle: Cycle, state: State) -> State:
-    """Score solved results still at zero; writes every table the standings paths changed."""
-    state = _apply_standings(cycle, state)
-    return cycle.writer.settle(state.change(problem_results=backfill_scores(state.problem_results, cycle.policy)))
+    """Score solved results still at zero."""
+    results = state.problem_results
+    pending = results.where(F.coalesce("solved", F.lit(False)) & (F.col("score") == 0))
+    results = cycle.writer.rewrite("problem_results", results, pending, lambda rows: backfill_scores(rows, cycle.policy))
+    return replace(state, problem_results=results)
 
 
 def ingest_submissions_job(cycle: Cycle, state: State) -> State:
@@ -353,31 +329,36 @@ def ingest_submissions_job(cycle: Cycle, state: State) -> State:
     submissions = cycle.writer.save("submissions", upsert_submissions(state.submissions, accepted))
     count = accepted.count()
     cycle.stats["submissions_ingested"] = count
-    _log(cycle, SUBMISSIONS_SOURCE, count, 0)
+    # An unusable page only ends its own run, so the path counts as a success.
+    _log(cycle, SUBMISSIONS_SOURCE, count, status.where(F.col("outcome") != "ok").count(), is_fatal=False)
     return replace(state, users=users, submissions=submissions)
 
 
 def rerank_job(cycle: Cycle, state: State) -> State:
     """Re-rank touched problems over their whole stored history and rescore."""
-    touched = cycle.touched
+    touched = _hold(cycle, cycle.touched)
     scoped = state.submissions.join(touched.select("contest_id", "problem_index"), ["contest_id", "problem_index"], "left_semi")
-    ranks = solve_ranks(scoped)
-    before = state.problem_results
-    results = cycle.writer.save("problem_results", apply_solve_ranks(before, ranks, cycle.policy))
-    pairs = touched.select("contest_id", "problem_index")
-    key = ["handle", "contest_id", "problem_index"]
-    old = before.join(pairs, ["contest_id", "problem_index"], "left_semi").select(*key, F.col("solve_rank").alias("_old"))
-    new = results.join(pairs, ["contest_id", "problem_index"], "left_semi").select(*key, "solve_rank")
-    cycle.stats["ranked_rows"] = new.join(old, key, "left").where(~F.col("_old").eqNullSafe(F.col("solve_rank"))).count()
+    ranks = _hold(cycle, solve_ranks(scoped))
+    results = cycle.writer.rewrite(
+        "problem_results", state.problem_results, touched, lambda rows: apply_solve_ranks(rows, ranks, cycle.policy)
+    )
+    ranked = results.where("solved").join(ranks.select(*RESULT_KEY), RESULT_KEY, "left_semi").count()
+    cycle.stats["ranked_rows"] = ranked
+    _log(cycle, RANKS_SOURCE, ranked)
     return replace(state, problem_results=results)
 
 
 def finalize_job(cycle: Cycle, state: State) -> State:
     """Refresh wrong counts of touched solved results from each contest's latest standings."""
+    touched = _hold(cycle, cycle.touched)
     counts = st.attempt_counts(cycle.landing.standings)
     fetched = st.with_contest_id(rsp.usable(cycle.landing.standings)).select("contest_id").distinct()
-    refreshed = refresh_attempts(state.problem_results, counts, fetched, cycle.touched, cycle.policy)
-    results = cycle.writer.save("problem_results", refreshed)
+    results = cycle.writer.rewrite(
+        "problem_results",
+        state.problem_results,
+        touched.join(fetched, "contest_id", "left_semi"),
+        lambda rows: refresh_attempts(rows, counts, fetched, touched, cycle.policy),
+    )
     return replace(state, problem_results=results)
 
 
@@ -399,21 +380,22 @@ def publish_leaderboard_job(cycle: Cycle, state: State) -> tuple[State, DataFram
 
 
 def write_run_log(cycle: Cycle, state: State) -> State:
-    """Append this poll's log rows (one per ingest path) and a run summary."""
+    """Append this poll's log rows, and its summary to the table ``run_summaries`` that all runs share."""
     rows = [
         (cycle.poll_id, cycle.as_of, status, int(count), error, source)
         for source, status, count, error in cycle.log_entries
     ]
     new = normalise_log(cycle.spark.createDataFrame(rows, schemas.FETCH_LOG))
     logs = cycle.writer.append_partition("fetch_log", new, normalise_log(state.fetch_log))
-    standings_failed = any(s == "error" for src, s, _, _ in cycle.log_entries if src != SUBMISSIONS_SOURCE)
-    summary = {
-        "poll_id": cycle.poll_id,
-        "status": "error" if standings_failed or cycle.failed_steps else "success",
-        "failed_steps": ",".join(cycle.failed_steps),
-        **{k: int(v) for k, v in cycle.stats.items()},
-    }
-    cycle.writer.save_any("run-summary", cycle.spark.createDataFrame([summary]))
+    standings_failed = any(s == "error" for src, s, _, _ in cycle.log_entries if src in (ROSTER_SOURCE, LISTED_SOURCE))
+    status = "error" if standings_failed or cycle.failed_steps else "success"
+    counts = [cycle.stats.get(name) for name in schemas.RUN_SUMMARIES.fieldNames()[4:]]
+    summary = [(cycle.poll_id, cycle.as_of, status, ",".join(cycle.failed_steps), *counts)]
+    write_poll_partition(
+        cycle.spark.createDataFrame(summary, schemas.RUN_SUMMARIES),
+        join_path(work_root(cycle.spark), "run_summaries"),
+        schemas.RUN_SUMMARIES.fieldNames(),
+    )
     return replace(state, fetch_log=logs)
 
 
@@ -434,20 +416,10 @@ def run_cycle(cycle: Cycle, state: State) -> tuple[State, DataFrame]:
     if not cycle.roster_present:
         raise ValueError("the tracked-handle file yields no handle")
     quarantine(cycle)
-    stored = state
-    state = _guarded(cycle, "roster", lambda c, s: roster_standings_job(c, s, write=False), state)
-    state = _guarded(cycle, "listed", lambda c, s: listed_standings_job(c, s, write=False), state)
-    state = _guarded(cycle, "backfill", backfill_job, state)
-    if state.pending:
-        # The combined write failed: write the standings paths alone, else keep the stored state.
-        state = _guarded(cycle, "standings", lambda c, s: c.writer.settle(s), state)
-        if state.pending:
-            state = stored
-            # Both paths were logged when they were planned; nothing of them is stored.
-            cycle.log_entries = [
-                entry if entry[1] == "error" else (entry[0], "error", 0, "tables not written") for entry in cycle.log_entries
-            ]
     steps = [
+        ("roster", roster_standings_job),
+        ("listed", listed_standings_job),
+        ("backfill", backfill_job),
         ("submissions", ingest_submissions_job),
         ("rerank", rerank_job),
         ("finalize", finalize_job),

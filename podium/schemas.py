@@ -90,6 +90,16 @@ FETCH_LOG = _struct(
     ("source", StringType()),
 )
 
+RUN_SUMMARIES = _struct(
+    ("poll_id", LongType()),
+    ("run_at", TimestampType()),
+    ("status", StringType()),
+    ("failed_steps", StringType()),
+    ("submissions_ingested", LongType()),
+    ("ranked_rows", LongType()),
+    ("snapshot_rows", LongType()),
+)
+
 LEADERBOARD_SNAPSHOTS = _struct(
     ("poll_id", LongType()),
     ("handle", StringType()),

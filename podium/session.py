@@ -82,6 +82,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder.  Callers pass only folders that they wrote themselves in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries (files and folders) of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,9 @@ schema declaring only the fields the jobs read.
 Malformed bodies (HTML error pages, truncated text) surface through the
 corrupt-record column: a syntax error leaves every field NULL, while a wrongly
 typed field still keeps ``status`` — so only the former is malformed.
+
+The parsed document comes out of a one-element ``explode``.  Filters on it stay
+above that step, so Spark can't copy the parser into each of them.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ STANDINGS = "contest.standings"
 STATUS = "contest.status"
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 CALL_COLUMNS = ["poll_id", "endpoint", "request_key", "page_no", "fetched_at"]
 
@@ -38,10 +41,16 @@ def _with_envelope(body_schema: StructType) -> StructType:
     return StructType(fields)
 
 
+def _with_doc(raw: DataFrame, schema: StructType) -> DataFrame:
+    """The calls with their parsed body as ``doc``, parsed in one place of the plan."""
+    doc = F.from_json(F.col("body"), schema, _JSON_OPTIONS)
+    return raw.select(*CALL_COLUMNS, "body", F.explode(F.array(doc)).alias("doc"))
+
+
 def _classify(body: Column, doc: Column) -> tuple[Column, Column]:
     """(outcome, reason) of a call given its raw body and parsed document."""
-    # The parser stops at the end of the object; as the only item of a list, it may have nothing behind it.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) == 1
+    # The parser stops at the end of the object; with one more item behind it, a list shows whether anything else follows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",1]"))), F.lit(0)) == 2
     malformed = doc.isNull() | (doc[_CORRUPT].isNotNull() & doc["status"].isNull()) | ~alone
     outcome = (
         F.when(body.isNull(), F.lit("failed"))
@@ -63,8 +72,7 @@ def unwrap_responses(raw: DataFrame) -> DataFrame:
 
     One output row per input row (repeats kept); only the envelope is parsed.
     """
-    doc = F.from_json(F.col("body"), schemas.ENVELOPE, _JSON_OPTIONS)
-    parsed = raw.select(*CALL_COLUMNS, "body", doc.alias("doc"))
+    parsed = _with_doc(raw, schemas.ENVELOPE)
     outcome, reason = _classify(F.col("body"), F.col("doc"))
     return parsed.select(*CALL_COLUMNS, outcome.alias("outcome"), reason.alias("reason"))
 
@@ -79,8 +87,7 @@ def parse_calls(raw: DataFrame, endpoint: str) -> DataFrame:
         STANDINGS: schemas.STANDINGS_BODY,
         STATUS: schemas.STATUS_BODY,
     }[endpoint]
-    doc = F.from_json(F.col("body"), _with_envelope(body_schema), _JSON_OPTIONS)
-    parsed = raw.where(F.col("endpoint") == endpoint).select(*CALL_COLUMNS, "body", doc.alias("doc"))
+    parsed = _with_doc(raw.where(F.col("endpoint") == endpoint), _with_envelope(body_schema))
     outcome, reason = _classify(F.col("body"), F.col("doc"))
     return parsed.select(
         *CALL_COLUMNS,
