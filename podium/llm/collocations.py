@@ -26,10 +26,10 @@ PLAIN = bytes.maketrans(CAPITALS + BREAKS + b"\t", CAPITALS.lower() + b"." * len
 
 #: Ids along a side of a tile, and tiles along the side of the square that may hold crowded ones.
 TILE, SIDE = 1 << 10, 16
-#: Words of a row of the intermediate tables, and pairs that are held before they are counted or passed on.
-ROW_WORDS, HELD_PAIRS = 1 << 16, 1 << 20
+#: Words that are looked up at once, and pairs that are held before they are counted or passed on.
+HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 19
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Frequent phrases that are sent to all workers at once, at 16 bytes each; more take several passes.
 BLOCK = 1 << 22
 
@@ -47,8 +47,13 @@ class LocalWords(dict):
         return len(self) - 1
 
 
+def as_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """``values`` as one list per text, each from one of ``ends`` to the next."""
+    return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), pa.array(values))
+
+
 def read_words(docs: DataFrame, seed: int) -> DataFrame:
-    """Texts as arrays of word keys (``keys``, 0 between phrases), and the words themselves (``lang, word, key, n``)."""
+    """Texts as arrays of word keys (``keys``, 0 between phrases and last), and the words themselves (``lang, word, key, n``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, LocalWords] = {}
@@ -57,7 +62,7 @@ def read_words(docs: DataFrame, seed: int) -> DataFrame:
 
         def row_batch(**columns) -> pa.RecordBatch:
             size = len(next(iter(columns.values())))
-            arrays = [pa.array(columns.get(f.name, [None] * size), f.type) for f in READ]
+            arrays = [columns[f.name] if f.name == "keys" in columns else pa.array(columns.get(f.name, [None] * size), f.type) for f in READ]
             return pa.RecordBatch.from_arrays(arrays, schema=READ)
 
         def word_rows() -> Iterator[pa.RecordBatch]:
@@ -79,7 +84,7 @@ def read_words(docs: DataFrame, seed: int) -> DataFrame:
             total = np.bincount(numbers, minlength=len(words))
             total[: len(old)] += counts.get(lang, np.zeros(1, np.int64))
             counts[lang] = total
-            return row_batch(keys=[keys[lang][numbers]])
+            return row_batch(keys=as_lists(keys[lang][numbers], np.cumsum([0, *map(len, texts)])))
 
         for batch in batches:
             waiting: dict[str, list[np.ndarray]] = {}
@@ -90,7 +95,7 @@ def read_words(docs: DataFrame, seed: int) -> DataFrame:
                 numbers = map(known.setdefault(lang, LocalWords()).__getitem__, tokens)
                 waiting.setdefault(lang, []).append(np.fromiter(numbers, np.int64, len(tokens)))
                 sizes[lang] = sizes.get(lang, 0) + len(tokens)
-                if sizes[lang] >= ROW_WORDS:
+                if sizes[lang] >= HELD_WORDS:
                     yield flush(lang, waiting.pop(lang))
                     sizes[lang] = 0
             for lang, texts in waiting.items():
@@ -106,7 +111,7 @@ def read_words(docs: DataFrame, seed: int) -> DataFrame:
 
 def neighbour_keys(ids: np.ndarray) -> np.ndarray:
     """One key for each id and the next; 0 where either is 0, and for the last."""
-    keys = np.zeros(len(ids), np.int64)
+    keys = np.zeros(len(ids), np.int64)  # of the last, nothing is known
     keys[:-1] = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << 32 | ids[1:], 0)
     return keys
 
@@ -152,8 +157,9 @@ def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
 
         parts, waiting = [], []
         for batch in batches:
-            for ids in batch.column("ids"):
-                keys = neighbour_keys(ids.values.to_numpy(zero_copy_only=False).astype(np.int64))
+            all_ids = batch.column("ids").flatten().to_numpy()
+            for at in range(0, len(all_ids), HELD_PAIRS):
+                keys = neighbour_keys(all_ids[at : at + HELD_PAIRS + 1].astype(np.int64))
                 waiting.append(keys[keys > 0])
                 if sum(map(len, waiting)) >= HELD_PAIRS:
                     parts = [merged_counts([*parts, counted(waiting)])]
@@ -161,7 +167,9 @@ def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
                     if len(parts[0][0]) >= HELD_PAIRS:
                         yield from rows(*parts.pop())
         if waiting:
-            yield from rows(*merged_counts([*parts, counted(waiting)]))
+            parts.append(counted(waiting))
+        if parts:
+            yield from rows(*merged_counts(parts))
 
     pairs = texts.select("ids").mapInArrow(count, "key long, n long")
     return pairs.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -181,14 +189,19 @@ def relabelled(texts: DataFrame, column: str, keys_of: Callable, frequent: DataF
         def label(batches: Iterator[pa.RecordBatch], known=known, is_last=is_last) -> Iterator[pa.RecordBatch]:
             all_keys, all_ids = known.value
             for batch in batches:
-                for old, before in zip(batch.column("old"), batch.column("ids"), strict=True):
-                    keys = keys_of(old.values.to_numpy(zero_copy_only=False))
-                    at = np.searchsorted(all_keys, keys)
-                    ids = np.where((all_keys[at] == keys) & (keys != 0), all_ids[at], 0)
-                    if before.is_valid:
-                        ids = np.maximum(ids, before.values.to_numpy(zero_copy_only=False))
-                    kept = pa.nulls(1, old.type) if is_last else pa.array([old.values], old.type)
-                    yield pa.RecordBatch.from_arrays([kept, pa.array([ids], pa.list_(pa.int32()))], names=["old", "ids"])
+                old, before = batch.column("old"), batch.column("ids")
+                keys = keys_of(old.flatten().to_numpy())  # each text ends with 0, so no key spans two
+                ids = np.zeros(len(keys), np.int32)
+                for start in range(0, len(keys), HELD_WORDS):
+                    own = keys[start : start + HELD_WORDS]
+                    at = np.searchsorted(all_keys, own)
+                    ids[start : start + HELD_WORDS] = np.where((all_keys[at] == own) & (own != 0), all_ids[at], 0)
+                if before.null_count < len(before):
+                    ids = np.maximum(ids, before.flatten().to_numpy())
+                kept = pa.nulls(len(old), old.type) if is_last else old
+                yield pa.RecordBatch.from_arrays([kept, as_lists(ids, old.offsets.to_numpy())], names=["old", "ids"])
+                del batch, old, before, keys, kept
+                pa.default_memory_pool().release_unused()
 
         texts = settled(texts.mapInArrow(label, texts.schema))
     return texts.select("ids")

@@ -42,7 +42,7 @@ def phrases_by_hand(rows, least, longest, top):
 def test_phrases_equal_brute_force(spark, monkeypatch, tile, block):
     monkeypatch.setattr(collocations, "TILE", tile)
     monkeypatch.setattr(collocations, "BLOCK", block)
-    monkeypatch.setattr(collocations, "ROW_WORDS", 500)
+    monkeypatch.setattr(collocations, "HELD_WORDS", 500)
     monkeypatch.setattr(collocations, "HELD_PAIRS", 900)
     rng = np.random.default_rng(5)
     rows = [(None, None), ("en", ""), ("en", " .\n"), ("und", "New York " * 30), (None, "new\tyork; " * 9), ("", "Été Été " * 20)]
