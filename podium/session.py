@@ -89,16 +89,6 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries (files and folders) of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     jvm = spark.sparkContext._jvm
