@@ -3,7 +3,7 @@
 Equal sets are one node.  A node of which too many elements are found in no other
 node can't be similar to any, and is left out.  Each other node signs so that any two similar sets share a
 signature: sizes fall into bands, the elements of a set are dealt into parts by
-hash, and the subsets of parts that must agree are enumerated.  Nodes that share signatures
+hash, and the subsets of a part that may agree are enumerated.  Nodes that share signatures
 form families.  Only a family's own sets are compared, each pair exactly, in
 blocks of bounded size, and links between them give the components.
 """
@@ -25,6 +25,8 @@ from podium.llm.shared import settled, shuffle_partitions
 
 #: Sets of a family that are compared in one task, with as many others.
 BLOCK = 1500
+#: The same for their shingles, so that long texts fit too.
+BLOCK_SHINGLES = 2_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -60,19 +62,29 @@ def size_band(size: int, similarity: float) -> tuple[int, int]:
 def signatures(grams: np.ndarray, similarity: float) -> np.ndarray:
     """Hashes of which any two sets with at least ``similarity`` have one in common.
 
-    Two similar sets of a band differ in k elements at most.  With the elements
-    dealt into k // 2 + 1 parts, some part has one difference at most; with
-    each part dealt into two halves, one half of it is the same in both.  Each
-    half gives a signature.  A set also signs for the next band.
+    Two similar sets of a band differ in k elements at most.  The elements are
+    dealt into k // 2 + spare parts, so ``spare`` parts have one difference at
+    most.  Each part is dealt into thirds, and each two thirds give a signature:
+    one difference leaves one of these three the same.  Similar sets thus share
+    ``spare`` signatures, and each set can leave out one fewer.  It leaves out
+    those over the fewest elements, which unlike sets share by chance.  All sets
+    agree on that order, so one shared signature stays.  A set also signs for
+    the next band.
     """
     band, largest = size_band(len(grams), similarity)
     found = []
     for number, top in ((band, largest), (band + 1, floor((largest + 1) / similarity + 1e-9))):
         differences = floor(2 * top * (1 - similarity) / (1 + similarity) + 1e-9)
-        parts = 2 * (differences // 2 + 1)
-        sums = np.zeros(parts, dtype=np.uint64)
-        np.add.at(sums, (grams % np.uint64(parts)).astype(np.int64), _mixed(grams))
-        found.append(_mixed(sums + np.arange(number << 32, (number << 32) + parts, dtype=np.uint64)))
+        spare = 1 + differences // 8
+        thirds = 3 * (differences // 2 + spare)
+        third = (grams % np.uint64(thirds)).astype(np.int64)
+        sums = np.zeros(thirds, dtype=np.uint64)
+        np.add.at(sums, third, _mixed(grams))
+        sums, counts = sums.reshape(-1, 3), np.bincount(third, minlength=thirds).reshape(-1, 3)
+        pairs = (sums.sum(axis=1, keepdims=True) - sums).ravel()
+        elements = (counts.sum(axis=1, keepdims=True) - counts).ravel()
+        signs = _mixed(pairs + np.arange(number << 32, (number << 32) + thirds, dtype=np.uint64))
+        found.append(signs[np.lexsort((signs, elements))[spare - 1 :]])
     return np.concatenate(found)
 
 
@@ -191,8 +203,10 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
 def _links(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: enough of the links between similar sets to connect their components."""
-    sizes = families.groupBy("root").agg(F.count("*").alias("size")).filter("size > 1")
-    blocks = sizes.select("root", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    sizes = families.join(sets.select("node", F.size("grams").alias("size")), "node").groupBy("root")
+    sizes = sizes.agg(F.count("*").alias("sets"), F.sum("size").alias("grams")).filter("sets > 1")
+    needed = F.greatest(F.col("sets") / BLOCK, F.col("grams") / BLOCK_SHINGLES)
+    blocks = sizes.select("root", F.ceil(needed).cast("int").alias("blocks"))
     sets = sets.select("node", "grams").join(families.join(blocks, "root"), "node")
     # Each two blocks of a family meet in one task.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

@@ -64,6 +64,25 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, words, similarity, bl
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_similar_sets_share_a_signature_and_others_rarely_do(similarity):
+    rng = np.random.default_rng(11)
+    unlike = []
+    for size in (1, 2, 5, 9, 10, 11, 37, 100, 101, 640, 3000):
+        for _ in range(40):
+            grams = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            # As many elements exchanged or dropped as the similarity allows.
+            swapped = int(size * (1 - similarity) / (1 + similarity) + 1e-9)
+            dropped = int(size * (1 - similarity) + 1e-9)
+            near = np.r_[grams[swapped:], rng.integers(0, 1 << 63, swapped, dtype=np.uint64)]
+            own = set(ngram_join.signatures(grams, similarity).tolist())
+            assert own & set(ngram_join.signatures(near, similarity).tolist())
+            assert own & set(ngram_join.signatures(grams[dropped:], similarity).tolist())
+            unlike.append(own)
+    shared = sum(len(a & b) > 0 for i, a in enumerate(unlike) for b in unlike[:i])
+    assert shared < 0.01 * len(unlike) ** 2 / 2
+
+
 def test_near_copies_take_odd_rows(spark):
     found = ngram_join.join_near_copies(documents(spark, [*ODD, (9, "a b c", "s"), (5, None, None)])).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in found) == [
