@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.shared import long_array, settled
+from podium.llm.shared import long_array, settled, tidied
 
 SLOTS = 1 << 16
 #: Bits of the table that says which lines may need an exact comparison.
@@ -149,6 +149,7 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     )
 
 
+@tidied
 def removed_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, text_hash, removed`` with the sorted numbers of the repeated lines of each document that has any."""
     lines = repeated_lines(docs, words, similarity).groupBy("doc_id", "text_hash")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.shared import WORD_PATTERN, numbered, settled
+from podium.llm.shared import WORD_PATTERN, numbered, settled, tidied
 
 HASH_BITS = 60
 BUCKETS = 4096
@@ -96,30 +96,17 @@ def _refined(rows: DataFrame, state: DataFrame, passes: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float] = (1, 2, 3),
-    ceiling: int = 3,
-    seed: int = 11,
-    passes: int = 8,
-) -> DataFrame:
-    """``doc_id, text_hash, source, size, source_size, target, copies, taken`` for every row of ``docs``.
+def _size() -> Column:
+    """Number of words of ``text``."""
+    return F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD_PATTERN)).cast("long")
 
-    ``size`` counts words; ``copies`` says how often the mix takes the document
-    (0 to ``ceiling``) and ``taken`` how many words that makes.  A source never
-    passes its target and misses it by less than its smallest documents that are left
-    after ``passes`` searches.  Choices depend on ``seed``, id and text alone, so reruns agree and repeated
-    rows are taken alike.  Null texts have size 0, null sources form one source.
-    """
-    rows = settled(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            "source",
-            F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS).alias("hash"),
-        )
-    )
+
+def _hash(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - HASH_BITS)
+
+
+def _plan(rows: DataFrame, weights: Sequence[float], ceiling: int, passes: int) -> DataFrame:
+    """``of, source_size, target, whole, cuts``: what the mix takes of each source."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = settled(source_targets(sizes, weights, ceiling).withColumn("whole", F.least(whole, F.lit(ceiling))))
@@ -138,27 +125,58 @@ def mix_sources(
     )
     while state.filter("is_open").limit(1).count():
         state = settled(_refined(rows, state, passes))
-    plan = sources.join(
+    return sources.join(
         state.select(F.col("source").alias("of"), "cuts"), F.col("source").eqNullSafe(F.col("of"))
     ).select(F.col("source").alias("of"), "source_size", "target", "whole", "cuts")
+
+
+def _copies() -> Column:
+    """How often the mix takes a document, from its ``hash`` and ``size`` and the plan of its source."""
     extra = F.exists(
         "cuts", lambda c: (F.col("hash") >= c["begin"]) & (F.col("hash") < c["end"]) & (F.col("size") <= c["fits"])
     )
+    return (F.col("whole") + extra.cast("int")).cast("int")
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    ceiling: int = 3,
+    seed: int = 11,
+    passes: int = 8,
+) -> DataFrame:
+    """``doc_id, text_hash, source, size, source_size, target, copies, taken`` for every row of ``docs``.
+
+    ``size`` counts words; ``copies`` says how often the mix takes the document
+    (0 to ``ceiling``) and ``taken`` how many words that makes.  A source never
+    passes its target and misses it by less than its smallest documents that are left
+    after ``passes`` searches.  Choices depend on ``seed``, id and text alone, so reruns agree and repeated
+    rows are taken alike.  Null texts have size 0, null sources form one source.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = settled(docs.select("doc_id", text_hash, "source", _size().alias("size"), _hash(seed).alias("hash")))
     return (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", (F.col("whole") + extra.cast("int")).cast("int"))
+        rows.join(_plan(rows, weights, ceiling, passes), F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("copies", _copies())
         .withColumn("taken", F.col("copies") * F.col("size"))
         .select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies", "taken")
     )
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), ceiling: int = 3, seed: int = 11) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
-    mixed = mix_sources(docs, weights, ceiling, seed).filter("copies > 0")
-    key = F.struct("doc_id", "source", "text_hash")
-    plan = mixed.select(key.alias("of"), "copies").dropDuplicates(["of"])
-    rows = docs.select(
-        F.struct(*docs.columns).alias("row"), F.struct("doc_id", "source", F.xxhash64("text")).alias("id")
-    )
-    taken = rows.join(plan, F.col("id").eqNullSafe(F.col("of")))
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), ceiling: int = 3, seed: int = 11, passes: int = 8
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it.
+
+    The plan of its source decides on each document where it lies, so texts are not
+    shuffled while the table of sources is small enough to broadcast.
+    """
+
+    @tidied
+    def planned() -> DataFrame:
+        rows = settled(docs.select("source", _size().alias("size"), _hash(seed).alias("hash")))
+        return _plan(rows, weights, ceiling, passes)
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", _size().alias("size"), _hash(seed).alias("hash"))
+    taken = rows.join(planned(), F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies()).filter("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

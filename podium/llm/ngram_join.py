@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.shared import settled, shuffle_partitions
+from podium.llm.shared import settled, shuffle_partitions, tidied
 
 #: Sets of a family that are compared in one task, with as many others.
 BLOCK = 1500
@@ -223,6 +223,7 @@ def _links(sets: DataFrame, families: DataFrame, similarity: float) -> DataFrame
     return met.groupBy("root", "i", "j").applyInPandas(link, "a long, b long")
 
 
+@tidied
 def join_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 

@@ -67,25 +67,21 @@ def matches(text: str) -> list[Span]:
 
 
 def _unescaped(text: str, starts: list[int], ends: list[int]) -> tuple[str, list[int], list[int]] | None:
-    """The layer with URL and Unicode escapes decoded in place, or None if it has none."""
+    """The layer with URL and Unicode escapes decoded in place, or None if it has none.
+
+    Escapes that stand for no character, like half a pair, become one odd character each.
+    """
     parts, new_starts, new_ends, at = [], [], [], 0
     for m in ESCAPES.finditer(text):
         code = m[0]
-        try:
-            if code[0] == "%":
-                plain = bytes.fromhex(code.replace("%", "")).decode("utf-8")
-            else:
-                plain = bytes.fromhex(code.replace("\\u", "")).decode("utf-16-be")
-        except UnicodeDecodeError:
-            continue
+        coding = ("utf-8", "surrogateescape") if code[0] == "%" else ("utf-16-be", "surrogatepass")
+        plain = bytes.fromhex(code.replace("%", "").replace("\\u", "")).decode(*coding)
         a, b = m.span()
         parts += [text[at:a], plain]
         new_starts += starts[at:a]
         new_ends += ends[at:a]
-        if code[0] == "%":
-            sizes = [3 * len(c.encode()) for c in plain]
-        else:
-            sizes = [3 * len(c.encode("utf-16-be")) for c in plain]
+        # Each byte takes three characters, as %41 and as half of \u0041.
+        sizes = [3 * len(c.encode(*coding)) for c in plain]
         for size in sizes:
             new_starts.append(starts[a])
             new_ends.append(ends[a + size - 1])
@@ -116,7 +112,7 @@ def _runs(data: bytes | mmap.mmap) -> Iterator[tuple[int, dict[int, int], dict[i
             head = data[a : min(b, a + 4)]
             if len(head) == 4 and _is_packed(binascii.a2b_base64(head.translate(STANDARD))):
                 packed[a] = count
-            # An ordinary long word: base64 of text mixes cases or digits.
+            # An ordinary long word.  Base64 of a secret's name, of AKIA and of hex digits always mixes cases or digits.
             words = words and b - a < PIECE and data[a:b].isalpha() and (b - a == 1 or data[a + 1 : b].islower())
             count += b - a
             at = b

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import new_run_dir
+from podium.session import new_run_dir, remove_dir
 
 #: Words are runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
+#: Folders written by :func:`settled` since the innermost :func:`tidied` operator started.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation.
@@ -18,10 +25,35 @@ def settled(df: DataFrame) -> DataFrame:
     It is written as Parquet, which is much smaller than Spark's own checkpoint files.
     """
     path = new_run_dir(df.sparkSession, "settled")
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidied(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``operator`` with its result settled, after which the tables that it settled on the way are deleted.
+
+    For operators with a small result and large tables behind it.
+    """
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        written: list[str] = []
+        outer = _written.set(written)
+        try:
+            result = operator(*args, **options)
+        finally:
+            _written.reset(outer)
+        result = settled(result)
+        for path in written:
+            remove_dir(result.sparkSession, path)
+        return result
+
+    return run
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import os
 import zlib
+from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
@@ -76,6 +77,18 @@ def test_mix_takes_odd_rows(spark):
 
 
 @pytest.fixture(scope="module")
+def test_mixed_documents_come_as_often_as_planned(spark):
+    rows = [(i, "word " * (i % 37), f"s{i % 3}" if i % 7 else None) for i in range(400)]
+    docs = documents(spark, [*rows, *ODD]).withColumn("size", F.lit("clash")).withColumn("copies", F.lit(None).cast("int"))
+    planned = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        planned[r.doc_id] += r.copies
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == +planned
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
 def tokenizer_file():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -225,3 +238,23 @@ def test_secret_scan_takes_odd_rows(spark):
     found = secret_scan.scan_secrets(documents(spark, ODD)).collect()
     assert len(found) == len(ODD) and not any(r.spans for r in found)
     assert secret_scan.scan_secrets(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("damage", ["%E9", "%C3", "%F0%9F", "\\ud83d", "\\ude00"])
+def test_secrets_behind_damaged_escapes_are_found(damage):
+    # A made-up credential.
+    secret = "token=abcd1234efgh"
+    as_url, as_unicode = "".join(f"%{ord(c):02X}" for c in secret), "".join(f"\\u{ord(c):04x}" for c in secret)
+    for code in (as_url, as_unicode):
+        text = f"see {damage}{code}{damage} end"
+        start = text.index(code)
+        assert secret_scan.find_secrets(text) == ([], [(start, 0, start + len(code))])
+
+
+def test_encoded_secrets_never_look_like_words():
+    # Made-up credentials, behind letters that encode to lower case.
+    for secret in ("password:", "passwd:", "secret:", "token:", "apikey:", "api_key:", "AKIA", "deadbeef"):
+        for cased in {secret, secret.upper(), secret.capitalize(), secret.swapcase()}:
+            for before in ("", "y", "yo", "yoz"):
+                code = base64.b64encode((before + cased + "zozozozozozo").encode()).decode()
+                assert not (code.isalpha() and code[1:].islower())
