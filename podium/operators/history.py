@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.functions.text import blank_to_null
+from podium.operators.sequence import sequence_number
 from podium.sources.tables import conform_schema
 
 
@@ -140,3 +141,43 @@ def rank_movers(snapshots: DataFrame) -> DataFrame:
         "total_a",
         "total_b",
     )
+
+
+def numbered_polls(snapshots: DataFrame) -> DataFrame:
+    """``poll_id, taken_at, position`` of every poll in the history, positions ascending from 1."""
+    polls = snapshots.groupBy("poll_id").agg(F.min("taken_at").alias("taken_at"))
+    return sequence_number(polls, [F.col("poll_id").asc()], name="position")
+
+
+def compact_snapshots(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
+    """One row per handle and longest run of successive ``polls`` with the same rank and total.
+
+    A window holds the snapshots of one handle with one rank and total, so at most one per poll.
+    """
+    value = ["handle", "rank", "total_score"]
+    placed = snapshots.join(polls.select("poll_id", "position"), "poll_id")
+    # Positions and row numbers grow alike within a run.
+    run = F.col("position") - F.row_number().over(Window.partitionBy(*value).orderBy("position"))
+    stretches = placed.withColumn("run", run).groupBy(*value, "run").agg(
+        F.min("poll_id").alias("first_poll_id"),
+        F.max("poll_id").alias("last_poll_id"),
+        F.count(F.lit(1)).alias("n_polls"),
+        F.min_by("taken_at", "poll_id").alias("first_taken_at"),
+    )
+    return stretches.select("handle", "first_poll_id", "last_poll_id", "n_polls", "first_taken_at", "rank", "total_score")
+
+
+def restore_snapshots(stretches: DataFrame, polls: DataFrame) -> DataFrame:
+    """The snapshots that :func:`compact_snapshots` made ``stretches`` of; ``taken_at`` is that of the poll."""
+    first = polls.select(F.col("poll_id").alias("first_poll_id"), F.col("position").alias("begin"))
+    last = polls.select(F.col("poll_id").alias("last_poll_id"), F.col("position").alias("end"))
+    bounded = stretches.join(first, "first_poll_id").join(last, "last_poll_id")
+    each = bounded.select("handle", "rank", "total_score", F.explode(F.sequence("begin", "end")).alias("position"))
+    return each.join(polls, "position").select("poll_id", "handle", "taken_at", "rank", "total_score")
+
+
+def same_boards(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two histories hold the same handles, ranks and totals in each poll."""
+    columns = ["poll_id", "handle", "rank", "total_score"]
+    both = a.select(*columns, F.lit(1).alias("side")).union(b.select(*columns, F.lit(-1).alias("side")))
+    return both.groupBy(*columns).agg(F.sum("side").alias("surplus")).where("surplus <> 0").isEmpty()

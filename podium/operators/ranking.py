@@ -50,6 +50,22 @@ def solve_ranks(submissions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return sequence_number(first, order, partition_by=[*per, "contest_id", "problem_index"], name="solve_rank")
 
 
+def solve_milestones(submissions: DataFrame) -> DataFrame:
+    """When each handle reached its first, second, ... solve, and in which place among all that got as far.
+
+    A solve is a handle's first accept of a contest problem.  Both numberings
+    follow accept time, then submission id, and run from 1 without gaps.
+    """
+    key = ["handle", "contest_id", "problem_index"]
+    solves = submissions.groupBy(*key).agg(F.min(F.struct("creation_time_seconds", "id")).alias("first"))
+    solves = solves.select("handle", "first.creation_time_seconds", F.col("first.id").alias("submission_id"))
+    order = [F.col("creation_time_seconds").asc_nulls_first(), F.col("submission_id").asc_nulls_first()]
+    counted = sequence_number(solves, order, partition_by=["handle"], name="n_solves")
+    placed = sequence_number(counted, [*order, F.col("handle").asc_nulls_first()], partition_by=["n_solves"], name="place")
+    reached_at = F.timestamp_seconds("creation_time_seconds").alias("reached_at")
+    return placed.select("handle", "n_solves", "submission_id", reached_at, "place")
+
+
 def score_results(results: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """The policy score of every stored result (no shuffle)."""
     return results.select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from podium import schemas
 from podium.functions.scoring import DEFAULT_POLICY, ScoringPolicy
 from podium.operators import catch_up as cu
+from podium.operators import corrections as fix
 from podium.operators import dimensions as dim
 from podium.operators import history as hist
 from podium.operators import merge
@@ -274,6 +275,11 @@ def solve_ranks(spark: SparkSession, root: str) -> DataFrame:
     return rk.solve_ranks(_t(spark, root, "submissions"))
 
 
+def solve_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Who reached each number of solves, when and in which place."""
+    return rk.solve_milestones(_t(spark, root, "submissions"))
+
+
 def apply_solve_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Stored results with solve ranks from all stored accepts written in and rescored (next state)."""
     submissions = _t(spark, root, "submissions")
@@ -672,6 +678,48 @@ def reveal_board_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF
     )
 
 
+def official_bonus_job(spark: SparkSession, root: str, as_of: datetime = RUN_AS_OF) -> DataFrame:
+    """Give ranks and bonuses to official contestants only; returns each solver's open and official rank.
+
+    Practice and out-of-competition accepts keep their points but take no place.
+    """
+    submissions = ingest_submissions_job(spark, root, as_of)
+    ranks = _settled(spark, "official_ranks", fix.official_ranks(submissions, scan_submission_pages(spark, root)))
+    _rewrite(spark, root, "official_bonus_job", ranks, lambda rows: fix.apply_official_ranks(rows, ranks))
+    return ranks
+
+
+def revoke_solves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Withdraw stored solves that the latest standings no longer show; returns all results and what changed."""
+    tables = _t(spark, root, "problem_results"), _t(spark, root, "submissions")
+    return revoke_solves(spark, *tables, _landing(spark, root))[2]
+
+
+def revoke_solves(
+    spark: SparkSession, results: DataFrame, submissions: DataFrame, landing: jobs.Landing
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The next results, the next submissions, and the report of :func:`revoke_solves_job`."""
+    latest = _settled(spark, "filled_standings", fix.latest_filled_standings(landing.standings))
+    revoked = _settled(spark, "revoked_solves", fix.revoked_solves(results, latest))
+    remaining = _write(spark, "submissions", fix.without_withdrawn(submissions, revoked), "submissions")
+    touched = results.join(revoked, "contest_id", "left_semi").select(*results.columns)
+    changed = _settled(spark, "withdrawn_results", fix.withdraw_solves(touched, revoked, remaining))
+    table = ContestTable(spark, "problem_results", results, new_run_dir(spark, "revoke_solves_job"))
+    after = table.rewrite(revoked, lambda rows: changed.select(*rows.columns))
+    others = results.join(revoked, "contest_id", "left_anti").withColumn("change", F.lit(None).cast("string"))
+    return after, remaining, others.select(*changed.columns).unionByName(changed)
+
+
+def compact_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot history as stretches of unchanged rank and total, once they are known to restore it."""
+    snapshots = _t(spark, root, "leaderboard_snapshots")
+    polls = _write(spark, "snapshot_polls", hist.numbered_polls(snapshots))
+    stretches = _write(spark, "snapshot_stretches", hist.compact_snapshots(snapshots, polls))
+    if not hist.same_boards(hist.restore_snapshots(stretches, polls), snapshots):
+        raise ValueError("the stretches do not restore the snapshot history")
+    return stretches
+
+
 def apply_policy_job(
     spark: SparkSession,
     root: str,
