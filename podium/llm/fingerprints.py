@@ -21,7 +21,8 @@ from podium.llm.shared import SPACE_PATTERN, long_array
 
 SLOTS = 1 << 18
 SUBSETS = 64
-EMPTY = "----"
+#: In place of the 16-bit hash of a subset without terms.
+EMPTY = -1
 
 
 def _slots(text: Column) -> Column:
@@ -53,7 +54,7 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
     lexicon.  The level follows the number of terms, so that a subset keeps about
     one term of a short or a long document and most edits leave many subsets alone.  ``next`` has the hashes one level up, for
     comparison with slightly longer documents.  A subset without terms gives
-    ``----``.  ``whole`` is the hash of all terms.  A text without terms in the lexicon uses all its terms.
+    :data:`EMPTY`.  ``whole`` is the hash of all terms.  A text without terms in the lexicon uses all its terms.
     """
     bitmap = long_array(lexicon)
     others = [c for c in docs.columns if c not in (text, name)]
@@ -69,9 +70,7 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
     def hashes(terms: str, parts: Column) -> Column:
         def one(k: Column) -> Column:
             own = F.filter(terms, lambda s: F.pmod(F.hash(s), parts) == k)
-            return F.when(F.size(own) == 0, EMPTY).otherwise(
-                F.lower(F.lpad(F.hex(F.xxhash64(F.array_sort(own)).bitwiseAND(F.lit(0xFFFF))), 4, "0"))
-            )
+            return F.when(F.size(own) == 0, EMPTY).otherwise(F.xxhash64(F.array_sort(own)).bitwiseAND(F.lit(0xFFFF)).cast("int"))
 
         none = F.array_repeat(F.lit(EMPTY), SUBSETS)
         # The size test also keeps Spark from computing ``terms`` anew for each subset.
@@ -94,12 +93,16 @@ def with_fingerprint(docs: DataFrame, text: str, lexicon: list[int], name: str)
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as one string: its level and all hashes."""
+    """A fingerprint as one string: its level and all hashes, ``----`` for subsets without terms."""
+
+    def digits(hashes: str) -> Column:
+        return F.array_join(F.transform(hashes, lambda h: F.when(h == EMPTY, "----").otherwise(F.lower(F.lpad(F.hex(h), 4, "0")))), "")
+
     return F.concat(
         F.col(f"{fingerprint}.level").cast("string"),
         F.lit(":"),
-        F.array_join(f"{fingerprint}.own", ""),
-        F.array_join(f"{fingerprint}.next", ""),
+        digits(f"{fingerprint}.own"),
+        digits(f"{fingerprint}.next"),
         F.col(f"{fingerprint}.whole"),
     )
 
