@@ -3,7 +3,9 @@
 Every string of :data:`LENGTH` bytes holds an anchor: the 24-byte gram in it with the
 smallest hash.  Equal strings have equal anchors at equal places, so only
 occurrences of anchors that are found more than once are looked at, with the
-bytes around them.  All strings through an anchor are compared there, and of equal
+bytes around them.  Where those bytes are the same too, which a hash tells, all but
+the first occurrence are repeats from end to end.  The occurrences left differ around
+the anchor: all strings through it are compared there, and of equal
 ones all but the first are repeats.  This is exact for every repeat, however
 short or long, and never sorts the suffixes of text that is found once.
 """
@@ -62,13 +64,37 @@ def _text(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(count, base % (1 << 64), dtype=np.uint64))
+
+
+def _anchors_around(data: bytes, powers: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each anchor in ``data``: its place and hash, how many bytes its strings reach past it, and the hash of all of them."""
+    at, own = anchors(data)
+    begin, end = np.maximum(at - STARTS + 1, 0), np.minimum(at + LENGTH, len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    if len(at):
+        np.cumsum(_RANDOM[1][np.frombuffer(data, dtype=np.uint8)] * powers[: len(data)], out=sums[1:])
+    around = (sums[end] - sums[begin]) * inverse[begin]
+    around = (around ^ (around >> np.uint64(31))) * _RANDOM[0, 202]
+    around += (at - begin).astype(np.uint64) * _RANDOM[0, 203] + (end - at).astype(np.uint64) * _RANDOM[0, 204]
+    return at, own, end - at, around
+
+
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    base = int(_RANDOM[0, 205])
     for batch in batches:
-        found = [anchors(_text(text)) for text in batch["text"]]
-        counts = [len(at) for at, _ in found]
+        texts = [_text(text) for text in batch["text"]]
+        longest = max(map(len, texts), default=0) + 1
+        powers, inverse = _powers(base, longest), _powers(pow(base, -1, 1 << 64), longest)
+        found = [_anchors_around(data, powers, inverse) for data in texts]
+        counts = [len(one[0]) for one in found]
         rows = batch[["doc_id", "text_hash"]].astype({"doc_id": "Int64"})
         yield rows.iloc[np.repeat(np.arange(len(rows)), counts)].assign(
-            at=np.concatenate([at for at, _ in found]), anchor=np.concatenate([h for _, h in found]).view(np.int64)
+            at=np.concatenate([one[0] for one in found]),
+            anchor=np.concatenate([one[1] for one in found]).view(np.int64),
+            after=np.concatenate([one[2] for one in found]),
+            around=np.concatenate([one[3] for one in found]).view(np.int64),
         )
 
 
@@ -139,25 +165,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     repeats are left out; repeated rows of the same id and text are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.mapInPandas(_anchor_rows, "anchor long, at int, doc_id long, text_hash long")
+    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, at int, after int, doc_id long, text_hash long")
     # Of equal texts, only the first is looked into; the others repeat it from end to end.
     firsts = texts.groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"))
     firsts = settled(firsts.withColumnRenamed("text_hash", "hash"))
     same_text = F.col("text_hash").eqNullSafe(F.col("hash"))
     is_first = F.struct("doc_id").eqNullSafe(F.col("first"))
-    anchor, place = Window.partitionBy("anchor"), F.struct("text_hash", "at")
+    # The second window needs no further shuffle or sort.
+    alike, anchor = Window.partitionBy("anchor", "around"), Window.partitionBy("anchor")
+    place = F.struct("doc_id", "text_hash", "at")
+    is_new = F.col("is_new")
     mark = F.struct("anchor", F.ceil(F.col("count") / GROUP).cast("int").alias("parts"), "at")
+    again = F.struct(F.greatest(F.col("at") - (STARTS - 1), F.lit(0)).alias("begin"), (F.col("at") + F.col("after")).alias("end"))
     shared = (
-        found.withColumn("count", F.count("*").over(anchor))
-        .withColumn("several", F.min(place).over(anchor) != F.max(place).over(anchor))
-        .filter("several")
+        found.withColumn("is_new", place.eqNullSafe(F.min(place).over(alike)))
+        .withColumn("count", F.count_if(is_new).over(anchor))
+        .withColumn("differ", F.min("around").over(anchor) != F.max("around").over(anchor))
+        .filter(~is_new | F.col("differ"))
         .join(firsts, same_text & is_first, "left_semi")
         .groupBy("doc_id", "text_hash")
     )
-    shared = settled(shared.agg(F.collect_set(mark).alias("marks")))
+    # Both leave out nulls.
+    shared = settled(
+        shared.agg(F.collect_set(F.when(is_new, mark)).alias("marks"), F.collect_set(F.when(~is_new, again)).alias("again"))
+    )
     total = shared.agg(F.coalesce(F.sum(F.size("marks")), F.lit(0))).first()[0]
     marked = texts.join(
-        shared.select(F.struct("doc_id", "text_hash").alias("of"), "marks"), F.struct("doc_id", "text_hash").eqNullSafe(F.col("of"))
+        shared.filter(F.size("marks") > 0).select(F.struct("doc_id", "text_hash").alias("of"), "marks"), F.struct("doc_id", "text_hash").eqNullSafe(F.col("of"))
     ).select("doc_id", "text_hash", "text", "marks")
     around = marked.mapInPandas(
         _contexts, "anchor long, parts int, at int, before int, bytes binary, doc_id long, text_hash long"
@@ -172,7 +206,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     size = F.octet_length("text").alias("end")
     copies = texts.select("doc_id", "text_hash", F.lit(0).alias("begin"), size).filter(F.col("end") >= LENGTH)
     copies = copies.join(firsts, same_text & ~is_first, "left_semi")
-    spans = spans.filter("string is null").select("doc_id", "text_hash", "begin", "end").union(across).union(copies)
+    again = shared.select("doc_id", "text_hash", F.inline("again"))
+    spans = spans.filter("string is null").select("doc_id", "text_hash", "begin", "end").union(across).union(copies).union(again)
     return spans.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 
 
