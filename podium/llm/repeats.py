@@ -91,9 +91,8 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = [len(one[0]) for one in found]
         rows = batch[["doc_id", "text_hash"]].astype({"doc_id": "Int64"})
         yield rows.iloc[np.repeat(np.arange(len(rows)), counts)].assign(
-            at=np.concatenate([one[0] for one in found]),
+            spot=np.concatenate([one[0] * 128 + one[2] for one in found]),
             anchor=np.concatenate([one[1] for one in found]).view(np.int64),
-            after=np.concatenate([one[2] for one in found]),
             around=np.concatenate([one[3] for one in found]).view(np.int64),
         )
 
@@ -165,23 +164,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     repeats are left out; repeated rows of the same id and text are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, at int, after int, doc_id long, text_hash long")
+    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, spot long, doc_id long, text_hash long")
     # Of equal texts, only the first is looked into; the others repeat it from end to end.
     firsts = texts.groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"))
     firsts = settled(firsts.withColumnRenamed("text_hash", "hash"))
     same_text = F.col("text_hash").eqNullSafe(F.col("hash"))
     is_first = F.struct("doc_id").eqNullSafe(F.col("first"))
-    # The second window needs no further shuffle or sort.
+    # ``spot`` holds the place and, below 128, how far the strings reach past it: one number is less to shuffle.
+    at, after = F.shiftright("spot", 7).cast("int"), F.col("spot").bitwiseAND(127).cast("int")
     alike, anchor = Window.partitionBy("anchor", "around"), Window.partitionBy("anchor")
-    place = F.struct("doc_id", "text_hash", "at")
+    place = F.struct("doc_id", "text_hash", "spot")
     is_new = F.col("is_new")
-    mark = F.struct("anchor", F.ceil(F.col("count") / GROUP).cast("int").alias("parts"), "at")
-    again = F.struct(F.greatest(F.col("at") - (STARTS - 1), F.lit(0)).alias("begin"), (F.col("at") + F.col("after")).alias("end"))
+    mark = F.struct("anchor", F.ceil(F.col("count") / GROUP).cast("int").alias("parts"), at.alias("at"))
+    again = F.struct(F.greatest(at - (STARTS - 1), F.lit(0)).alias("begin"), (at + after).alias("end"))
     shared = (
-        found.withColumn("is_new", place.eqNullSafe(F.min(place).over(alike)))
+        found.repartition("anchor")  # serves both windows
+        .withColumn("is_new", place.eqNullSafe(F.min(place).over(alike)))
         .withColumn("count", F.count_if(is_new).over(anchor))
-        .withColumn("differ", F.min("around").over(anchor) != F.max("around").over(anchor))
-        .filter(~is_new | F.col("differ"))
+        .filter(~is_new | (F.col("count") > 1))
         .join(firsts, same_text & is_first, "left_semi")
         .groupBy("doc_id", "text_hash")
     )
