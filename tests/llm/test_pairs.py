@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from podium.llm import line_dedup, neighbours, ngram_join, repeats
+from podium.llm import line_dedup, neighbours, ngram_join, repeats, shared
 from podium.llm.components import connected_components
+from podium.llm.shared import sifted
 from tests.llm.test_documents import ODD, documents
 
 
@@ -30,6 +32,28 @@ def test_components_of_chains_stars_and_rings(spark):
     assert len(set(found.values())) == 3 == len(set(zip(found.values(), map(wanted.get, found), strict=True)))
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("most_bits", [1 << 24, 256])
+def test_sifting_keeps_every_row_and_every_partner(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(shared, "SIEVE_BITS", most_bits)
+    rows, keys = spark.range(3000), spark.range(0, 3000, 60)
+    near, far = ([r.id for r in part.collect()] for part in sifted(rows, F.col("id"), keys))
+    assert sorted(near + far) == list(range(3000))
+    assert set(range(0, 3000, 60)) <= set(near) and len(near) < 1500
+    assert [part.count() for part in sifted(rows, F.col("id"), keys.limit(0))] == [0, 3000]
+
+
+def test_rare_shingles_are_moved_once(spark):
+    own = "key long, own struct<doc_id:long,size:int,prefix:array<long>>"
+    classes = spark.createDataFrame([(1, (5, 2, [10, 11])), (2, (4, 2, [11, 12])), (3, (None, 1, [13]))], own)
+    found = line_dedup._shared(classes)
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+    assert sorted((r.token, r.key, r.n, r.hub.key) for r in found.collect()) == [(11, 1, 2, 2), (11, 2, 2, 2)]
+
+
 def varied_texts(rng, families, copies, words):
     """Families of texts, each an edit of an earlier one."""
     texts = []
