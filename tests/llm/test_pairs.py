@@ -46,6 +46,18 @@ def test_sifting_keeps_every_row_and_every_partner(spark, monkeypatch, most_bits
     assert [part.count() for part in sifted(rows, F.col("id"), keys.limit(0))] == [0, 3000]
 
 
+def test_texts_of_candidates_are_not_moved(spark):
+    docs = documents(spark, [(i, f"text number {i}", "s") for i in range(9)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send around
+    try:
+        signed = ngram_join._signed(docs, spark.createDataFrame([(7, 3)], "node long, id long"), 5, 0.8)
+        assert "SortMergeJoin" not in plan_of(signed)
+        assert signed.count() >= 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_rare_shingles_are_moved_once(spark):
     own = "key long, own struct<doc_id:long,size:int,prefix:array<long>>"
     classes = spark.createDataFrame([(1, (5, 2, [10, 11])), (2, (4, 2, [11, 12])), (3, (None, 1, [13]))], own)
