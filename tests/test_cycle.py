@@ -30,9 +30,10 @@ def cycle_of(spark, data_dir):
         cycle.landing.release()
 
 
-def contests_in(folder: str) -> set[int]:
-    """Contests with a folder of their own under a version of a table."""
-    return {int(f.split("=")[1]) for f in os.listdir(folder.removeprefix("file:")) if "=" in f}
+def files_of(spark, folder: str) -> dict[int, set[str]]:
+    """The files that hold rows of each contest in a version of a table."""
+    rows = spark.read.parquet(folder).select("contest_id", F.input_file_name().alias("file"))
+    return {r.contest_id: set(r.files) for r in rows.groupBy("contest_id").agg(F.collect_set("file").alias("files")).collect()}
 
 
 def failing_once(method, at: int):
@@ -55,7 +56,7 @@ def test_one_standings_path_can_fail_without_the_other(spark, data_dir, cycle_of
     log = after.fetch_log.where((F.col("poll_id") == cycle.poll_id) & F.col("error").contains("made up for this test"))
     assert [r.source for r in log.collect()] == [source]
     # The first version of the results holds the contests of the path that was stored.
-    stored = contests_in(f"{cycle.writer.root}/problem_results/version=1")
+    stored = set(files_of(spark, f"{cycle.writer.root}/problem_results/version=1"))
     of_other = cycle.listed if failed == "roster" else catalog.new_contests(spark, f"{data_dir}/sf0.001")
     assert stored or failed == "listed"  # the smallest tables may have no new contest to load
     assert stored <= {r.contest_id for r in of_other.collect()}
@@ -81,7 +82,7 @@ def test_untouched_contests_are_not_rewritten(spark):
     scores = {(r.contest_id, int(r.score)) for r in table.rows().collect()}
     assert scores == {(0, 7), (1, 9), (2, 0), (3, 0), (4, 0)}
     assert table.rows().count() == 50
-    assert contests_in(f"{root}/version=2") == {1}
+    assert set(files_of(spark, f"{root}/version=2")) == {1}
     again = ContestTable(spark, "problem_results", stored, root, table.versions)
     assert sorted(spark_rows(again.rows())) == sorted(spark_rows(table.rows()))
 
@@ -99,7 +100,15 @@ def test_a_large_contest_is_written_by_several_tasks(spark):
         ContestTable(spark, "problem_results", both, root).rewrite(both, lambda rows: rows)
     finally:
         spark.conf.set(name, before)
-    folder = root.removeprefix("file:")
-    files = {i: [f for f in os.listdir(f"{folder}/version=1/contest_id={i}") if f.endswith(".parquet")] for i in (1, 2041)}
+    files = files_of(spark, f"{root}/version=1")
     assert len(files[2041]) > 1
     assert len(files[1]) == 1
+
+
+def test_files_do_not_grow_with_the_number_of_contests(spark):
+    stored = results(spark, [{"handle": "h", "contest_id": i} for i in range(300)])
+    root = new_run_dir(spark, "many_contests")
+    table = ContestTable(spark, "problem_results", stored, root)
+    table.rewrite(stored, lambda rows: rows)
+    assert len(table.rows().inputFiles()) < 20
+    assert table.rows().count() == 300
