@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
-from podium.llm.shared import settled, shuffle_partitions, sifted, tidied
+from podium.llm.shared import mixed, settled, shuffle_partitions, sifted, tidied
 
 #: Sets of a family that are compared in one task, with as many others.
 BLOCK = 1500
@@ -29,12 +29,6 @@ BLOCK = 1500
 BLOCK_SHINGLES = 2_000_000
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingles(text: str, size: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run, an empty one none."""
     words = text.encode("utf-8", "replace").lower().split()  # on bytes, both act on ASCII only
@@ -44,7 +38,7 @@ def shingles(text: str, size: int) -> np.ndarray:
     count = max(1, len(words) - size + 1)
     out = np.full(count, len(words) if len(words) < size else size, dtype=np.uint64)
     for i in range(min(size, len(words))):
-        out = _mixed(out + hashes[i : i + count])
+        out = mixed(out + hashes[i : i + count])
     return np.unique(out)
 
 
@@ -79,11 +73,11 @@ def signatures(grams: np.ndarray, similarity: float) -> np.ndarray:
         thirds = 3 * (differences // 2 + spare)
         third = (grams % np.uint64(thirds)).astype(np.int64)
         sums = np.zeros(thirds, dtype=np.uint64)
-        np.add.at(sums, third, _mixed(grams))
+        np.add.at(sums, third, mixed(grams))
         sums, counts = sums.reshape(-1, 3), np.bincount(third, minlength=thirds).reshape(-1, 3)
         pairs = (sums.sum(axis=1, keepdims=True) - sums).ravel()
         elements = (counts.sum(axis=1, keepdims=True) - counts).ravel()
-        signs = _mixed(pairs + np.arange(number << 32, (number << 32) + thirds, dtype=np.uint64))
+        signs = mixed(pairs + np.arange(number << 32, (number << 32) + thirds, dtype=np.uint64))
         found.append(signs[np.lexsort((signs, elements))[spare - 1 :]])
     return np.concatenate(found)
 

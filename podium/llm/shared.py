@@ -6,6 +6,7 @@ from collections.abc import Callable
 from contextvars import ContextVar
 from functools import wraps
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +80,13 @@ def sifted(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Da
     return rows.join(F.broadcast(sieve), is_marked, "left_semi"), rows.join(F.broadcast(sieve), is_marked, "left_anti")
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A hash of each unsigned 64-bit number; different numbers have different hashes."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -221,3 +221,13 @@ def test_repeated_rows_keep_the_first_occurrence_of_a_passage(spark):
     rows = [(1, f"first {passage} one", "s"), (1, f"first {passage} one", "s"), (2, f"second {passage} two", "s")]
     found = repeats.without_repeats(documents(spark, rows)).collect()
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, len(passage) + 2)]
+
+
+def test_runs_of_words_are_hashed_line_by_line():
+    texts = [b"a b c d e f\n\n  x \na b  c d e", b"", b"x\nf a b c d e\na\x00\na"]
+    text, line_no, line, runs = line_dedup.hashed_runs(texts, 5)
+    assert list(zip(text, line_no, strict=True)) == [(0, 0), (0, 2), (0, 3), (2, 0), (2, 1), (2, 2), (2, 3)]
+    assert list(line) == [0, 0, 1, 2, 3, 4, 4, 5, 6]
+    assert runs[0] == runs[3] == runs[6] and runs[2] == runs[4]
+    assert len(set(runs.tolist())) == 6
+    assert all(len(part) == 0 for part in line_dedup.hashed_runs([b" "], 5))
