@@ -1,6 +1,7 @@
 """Operators that compare documents, lines or vectors, against brute force over all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,11 @@ def test_sifting_keeps_every_row_and_every_partner(spark, monkeypatch, most_bits
     assert [part.count() for part in sifted(rows, F.col("id"), keys.limit(0))] == [0, 3000]
 
 
+def test_workers_take_large_batches_in_parts():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(7))})
+    assert [part["n"].to_pylist() for part in shared.chunks(iter([batch, batch.slice(0, 0)]), 3)] == [[0, 1, 2], [3, 4, 5], [6]]
+
+
 def test_texts_of_candidates_are_not_moved(spark):
     docs = documents(spark, [(i, f"text number {i}", "s") for i in range(9)])
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
