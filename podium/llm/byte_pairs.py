@@ -12,8 +12,10 @@ from __future__ import annotations
 import heapq
 import itertools
 import json
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.shared import chunks
+
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters whose class may depend on the Unicode version; the vocabulary's own splitter knows which it takes.
 RARE = regex.compile("[^%s-%s%s-%s]" % tuple(map(chr, (0, 0x557, 0x2000, 0x206F))))
@@ -216,6 +220,16 @@ class Vocabulary(dict):
         return np.frombuffer(b"".join(found), dtype="<u4").astype(np.int32)
 
 
+@lru_cache(maxsize=1)
+def _kept_vocabulary(tokenizer_file: str, changed: int) -> Vocabulary:
+    return Vocabulary(tokenizer_file)
+
+
+def vocabulary_of(tokenizer_file: str) -> Vocabulary:
+    """The vocabulary with all words that this worker has met, also in earlier tasks; read again once the file changes."""
+    return _kept_vocabulary(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, token_ids`` of every row of ``docs``, in any order.
 
@@ -225,8 +239,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer_file)
-        for batch in (part.slice(at, CHUNK_ROWS) for part in batches for at in range(0, part.num_rows, CHUNK_ROWS)):
+        vocabulary = vocabulary_of(tokenizer_file)
+        for batch in chunks(batches, CHUNK_ROWS):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             vocabulary.learn(texts)
             ids = [vocabulary.encode(text) for text in texts]

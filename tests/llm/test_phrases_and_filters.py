@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -159,3 +160,12 @@ def test_damaged_characters_decode_like_the_tokenizer(vocabulary_file):
     bytes_of = byte_pairs.token_bytes(byte_pairs.read_vocabulary(vocabulary_file))
     for ids in ([158], [64, 19526, 64], list(range(128, 256)), [50256, 197, 220]):
         assert byte_pairs.decoded(ids, bytes_of) == tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def test_words_are_remembered_from_task_to_task(vocabulary_file, tmp_path):
+    own = shutil.copy(vocabulary_file, tmp_path / "vocabulary.json")
+    first = byte_pairs.vocabulary_of(str(own))
+    first.learn(["some words"])
+    assert byte_pairs.vocabulary_of(str(own)) is first and "words" in first
+    os.utime(own, ns=(1, 1))
+    assert byte_pairs.vocabulary_of(str(own)) is not first
