@@ -19,24 +19,13 @@ pairs the filters leave, never which lines are similar.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from podium.llm.shared import mixed, settled, sifted, tidied
+from podium.llm.shared import long_array, settled, sifted, tidied
 
 SLOTS = 1 << 16
 
-#: Documents whose shingles are held at once.
-CHUNK_ROWS = 100
-
-#: Of the polynomials that hash words; odd, so that it has an inverse.
-BASE = 0x9E3779B97F4A7C15
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``at`` (document and line number, in corpus order) and ``line``, without blank lines."""
@@ -45,121 +34,47 @@ def _lines(docs: DataFrame) -> DataFrame:
     ).filter(F.trim("line") != "").select(F.struct("doc_id", "text_hash", "line_no").alias("at"), "line")
 
 
-def _runs(lines: DataFrame, words: int) -> DataFrame:
-    """``at`` and ``runs``: all runs of ``words`` hashed words; a shorter line is one run."""
-    split = F.array_remove(F.split(F.lower("line"), " "), "")
-    # Words are hashed in a step of their own: used five times in one step, they would be split and hashed five times.
-    hashed = lines.select("at", F.transform(split, lambda word: F.xxhash64(word)).alias("words"))
-    count = F.greatest(F.size("words") - (words - 1), F.lit(1))
-    return hashed.select("at", F.arrays_zip(*[F.slice("words", i + 1, count) for i in range(words)]).alias("runs"))
+def _words(lines: DataFrame) -> DataFrame:
+    """``at`` and ``words`` in lower case."""
+    return lines.select("at", F.array_remove(F.split(F.lower("line"), " "), "").alias("words"))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the words at ``starts`` to ``ends`` in ``data``: polynomials over their bytes, from running sums over all."""
-    powers, inverses = (np.cumprod(np.full(len(data), x, dtype=np.uint64)) for x in (BASE, pow(BASE, -1, 1 << 64)))
-    powers *= data.astype(np.uint64) + np.uint64(1)
-    sums = np.cumsum(powers)
-    return mixed((sums[ends - 1] - sums[starts] + powers[starts]) * inverses[starts])
+def _places(words: int) -> Column:
+    """Where the runs of ``words`` words start; a shorter line is one run."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - words, F.lit(0)))
 
 
-def hashed_runs(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``text, line_no`` of each line with words, and ``line, run``: the hash of each run of ``words`` words, line by line.
-
-    A shorter line is one run.  Words are split at spaces.
-    """
-    data = np.frombuffer(b"".join(text + b"\n" for text in texts), dtype=np.uint8)
-    gaps = np.flatnonzero((data == 32) | (data == 10))
-    starts = np.r_[0, gaps[:-1] + 1][: len(gaps)]
-    is_word, is_end = gaps > starts, data[gaps] == 10
-    line = (np.cumsum(is_end) - is_end)[is_word]
-    hashes = _word_hashes(data, starts[is_word], gaps[is_word])
-    n_lines = np.array([text.count(b"\n") + 1 for text in texts], dtype=np.int64)
-    text_of = np.repeat(np.arange(len(texts)), n_lines)
-    line_nos = np.arange(len(text_of)) - (np.cumsum(n_lines) - n_lines)[text_of]
-    sizes = np.bincount(line, minlength=len(text_of))
-    filled = sizes > 0
-    sizes = sizes[filled]
-    # Zeros fill short lines up to one run.
-    places = np.maximum(sizes, words)
-    first = np.cumsum(places) - places
-    following = np.zeros(places.sum(), dtype=np.uint64)
-    following[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(len(hashes))] = hashes
-    counts = places - words + 1
-    at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    runs = np.zeros(max(len(following) - words + 1, 0), dtype=np.uint64)
-    for factor in mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1):  # one for each place in a run
-        runs += following[: len(runs)] * factor
-        following = following[1:]
-    return text_of[filled], line_nos[filled].astype(np.int32), np.repeat(np.arange(len(sizes)), counts), mixed(runs[at])
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, text`` with the bytes of each text in lower case."""
-    rows = docs.filter("text is not null")
-    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("text").cast("binary").alias("text"))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_ROWS):
-            yield batch.slice(at, CHUNK_ROWS)
-
-
-def _commonness(texts: DataFrame, words: int) -> np.ndarray:
-    """For each slot of shingles, a class from 0 (rare) to 15 (common)."""
+def _run(place: Column, words: int) -> Column:
+    """The hash of the run of words at ``place``."""
+    return F.xxhash64(*[F.get("words", place + i) for i in range(words)])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, dtype=np.int64)
-        for chunk in _chunks(batches):
-            runs = hashed_runs(chunk["text"].to_pylist(), words)[3]
-            counts += np.bincount((runs % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"slot": slots, "n": counts[slots]})
 
-    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros(SLOTS)
-    for row in found.collect():  # SLOTS rows at most
-        counts[row["slot"]] = row["n"]
-    return np.minimum(np.frexp(np.floor(counts / max(counts.mean(), 1)))[1], 15).astype(np.uint64)
-
-
-def rare_first(line: np.ndarray, runs: np.ndarray, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``line, token``: the distinct shingles of each line as numbers that sort by how common they are, then by hash."""
-    tokens = (commonness[(runs % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(59)) | (runs >> np.uint64(5))
-    order = np.argsort(tokens)
-    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(line))), kind="stable")]  # fast on short integers
-    line, tokens = line[order], tokens[order]
-    is_new = np.ones(len(line), dtype=bool)
-    is_new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
-    return line[is_new], tokens[is_new]
+def _commonness(split: DataFrame, words: int) -> Column:
+    """For each slot of shingles, a class from 0 (rare) to 15 (common)."""
+    runs = split.select("words", F.explode(_places(words)).alias("place"))
+    counts = runs.groupBy(_run(F.col("place"), words).bitwiseAND(SLOTS - 1).alias("slot")).count()
+    found = {r["slot"]: r["count"] for r in counts.collect()}  # SLOTS rows at most
+    mean = max(sum(found.values()) / SLOTS, 1)
+    return long_array([min(15, int(found.get(i, 0) / mean).bit_length()) for i in range(SLOTS)])
 
 
 def _described(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """``at, key, size, prefix`` of each line: the name and size of its set, and the rarest shingles, one of which any similar set shares."""
-    texts = _texts(docs)
-    commonness = _commonness(texts, words)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            text_of, line_nos, line, runs = hashed_runs(chunk["text"].to_pylist(), words)
-            if not len(line):
-                continue
-            line, tokens = rare_first(line, runs, commonness)
-            sizes = np.bincount(line)
-            starts = np.cumsum(sizes) - sizes
-            # A set is named by a 64-bit hash; a billion different lines share a name with a chance of 3 %.
-            keys = mixed(np.add.reduceat(mixed(tokens), starts) + sizes.astype(np.uint64))
-            kept = sizes - np.ceil(sizes * similarity - 1e-9).astype(np.int64) + 1
-            is_kept = np.arange(len(line)) - starts[line] < kept[line]
-            prefix = pa.ListArray.from_arrays(np.r_[0, np.cumsum(kept)].astype(np.int32), tokens[is_kept].view(np.int64))
-            columns = [chunk["doc_id"].take(pa.array(text_of)), chunk["text_hash"].take(pa.array(text_of)), line_nos]
-            columns += [keys.view(np.int64), sizes.astype(np.int32), prefix]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
-
-    schema = StructType([texts.schema["doc_id"]]).add("text_hash", "long").add("line_no", "integer")
-    schema = schema.add("key", "long").add("size", "integer").add("prefix", ArrayType(LongType()))
-    names = schema.fieldNames()
-    return texts.mapInArrow(describe, schema).select(F.struct("doc_id", "text_hash", "line_no").alias("at"), "key", "size", "prefix")
+    split = _words(_lines(docs))
+    commonness = _commonness(split, words)
+
+    def ranked(run: Column) -> Column:
+        """A number that sorts by how common the shingle is, then by hash."""
+        level = F.get(commonness, run.bitwiseAND(SLOTS - 1).cast("int"))
+        return F.shiftleft(level, 59).bitwiseOR(F.shiftrightunsigned(run, 5))
+
+    # Hashed in a step of their own: used twice in one step, shingles would be hashed twice.
+    runs = split.select("at", F.transform(_places(words), lambda place: _run(place, words)).alias("runs"))
+    tokens = runs.select("at", F.sort_array(F.array_distinct(F.transform("runs", ranked))).alias("tokens"))
+    # A set is named by a 64-bit hash; a billion different lines share a name with a chance of 3 %.
+    size = F.size("tokens")
+    rarest = F.slice("tokens", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
+    return tokens.select("at", F.xxhash64("tokens").alias("key"), size.alias("size"), rarest.alias("prefix"))
 
 
 def _shared(classes: DataFrame) -> DataFrame:
@@ -198,9 +113,9 @@ def _sets(docs: DataFrame, rows: DataFrame, keys: DataFrame, words: int) -> Data
     found = lines.join(firsts, F.col("at").eqNullSafe(F.col("first"))).select("at", "line", "key")
     # Repeated rows of one document hold the same line at the same place.
     found = found.groupBy("key").agg(F.first(F.struct("at", "line")).alias("own")).select("key", "own.*")
-    runs = _runs(found.select(F.struct("key", "at").alias("at"), "line"), words)
-    tokens = F.array_distinct(F.transform("runs", lambda run: F.xxhash64(run)))
-    return settled(runs.select("at.key", F.col("at.at").alias("first"), tokens.alias("tokens")))
+    split = _words(found.select(F.struct("key", "at").alias("at"), "line"))
+    tokens = F.array_distinct(F.transform(_places(words), lambda place: _run(place, words)))
+    return settled(split.select("at.key", F.col("at.at").alias("first"), tokens.alias("tokens")))
 
 
 def _later(pairs: DataFrame, docs: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:

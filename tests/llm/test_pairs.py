@@ -229,11 +229,19 @@ def test_repeated_rows_keep_the_first_occurrence_of_a_passage(spark):
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, len(passage) + 2)]
 
 
-def test_runs_of_words_are_hashed_line_by_line():
-    texts = [b"a b c d e f\n\n  x \na b  c d e", b"", b"x\nf a b c d e\na\x00\na"]
-    text, line_no, line, runs = line_dedup.hashed_runs(texts, 5)
-    assert list(zip(text, line_no, strict=True)) == [(0, 0), (0, 2), (0, 3), (2, 0), (2, 1), (2, 2), (2, 3)]
-    assert list(line) == [0, 0, 1, 2, 3, 4, 4, 5, 6]
+def test_runs_of_words_are_hashed_line_by_line(spark):
+    texts = ["a b c d e f\n\n  x \na b  c d e", "", "x\nf a b c d e\na\x00\na"]
+    split = line_dedup._words(line_dedup._lines(documents(spark, [(i, text, "s") for i, text in enumerate(texts)])))
+    rows = split.select("at.*", F.posexplode(F.transform(line_dedup._places(5), lambda place: line_dedup._run(place, 5))).alias("n", "run"))
+    found = rows.orderBy("doc_id", "line_no", "n").collect()
+    assert [(r.doc_id, r.line_no) for r in found] == [(0, 0), (0, 0), (0, 2), (0, 3), (2, 0), (2, 1), (2, 1), (2, 2), (2, 3)]
+    runs = [r.run for r in found]
     assert runs[0] == runs[3] == runs[6] and runs[2] == runs[4]
-    assert len(set(runs.tolist())) == 6
-    assert all(len(part) == 0 for part in line_dedup.hashed_runs([b" "], 5))
+    assert len(set(runs)) == 6
+    assert line_dedup._words(line_dedup._lines(documents(spark, [(1, " ", "s")]))).count() == 0
+
+
+def test_lines_are_compared_without_python_workers(spark, capsys):
+    line_dedup._described(documents(spark, [(1, "a b c\nd e f", "s")]), 5, 0.8).explain()
+    plan = capsys.readouterr().out
+    assert "Project" in plan and not any(name in plan for name in ("Arrow", "Pandas", "Python"))
