@@ -41,12 +41,17 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(TRAILING)
         if stem != word and stem.isalpha():
             return self[stem] + self[word[len(stem):]]  # not remembered: both parts are
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if word.isascii() and word.isalpha():  # nothing to normalise or split, so the model alone gives the ids
+            found = [token.id for token in self.model.tokenize(word.lower())]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(found, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 

@@ -108,6 +108,25 @@ def test_word_ids_equal_whole_text_ids(tokenizer_file):
         assert list(np.frombuffer(words.of(text), "<u4")) == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_go_straight_to_the_model(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer, encoded = Tokenizer.from_file(tokenizer_file), []
+
+    class Watched:
+        model = tokenizer.model
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return tokenizer.encode(text, **options)
+
+    text = "Onethe hationlyingre, THE étude\nit's s t re qzxv. a ll"
+    for own in (text, text.replace("é", "e")):
+        ids = packing.WordIds(Watched()).of(own)
+        assert list(np.frombuffer(ids, "<u4")) == tokenizer.encode(own, add_special_tokens=False).ids
+    assert set(encoded) == {",", "étude", "it's", "."}
+
+
 def test_best_fit_stays_above_its_bound():
     rng = np.random.default_rng(1)
     for top in (10, 60, 100):
