@@ -72,6 +72,24 @@ def test_rare_shingles_are_moved_once(spark):
     assert sorted((r.token, r.key, r.n, r.hub.key) for r in found.collect()) == [(11, 1, 2, 2), (11, 2, 2, 2)]
 
 
+def test_only_lines_with_equal_sets_are_moved_to_meet(spark):
+    rows = [((1, 7, 0), 10, 2, [5, 6]), ((3, 7, 1), 10, 2, [5, 6]), ((2, 8, 0), 11, 1, [9])]
+    table = spark.createDataFrame(rows, "at struct<doc_id:long,text_hash:long,line_no:int>, key long, size int, prefix array<long>")
+    repeated = line_dedup._repeated(table)
+    assert [(r.key, r.first.doc_id, r.last.doc_id) for r in repeated.collect()] == [(10, 1, 3)]
+    found = line_dedup._classes(table, shared.settled(repeated))
+    assert sorted((r.key, r.own.doc_id) for r in found.collect()) == [(10, 1), (11, 2)]
+    _, alone = found._jdf.queryExecution().optimizedPlan().toString().split("LeftAnti")
+    assert "Aggregate [key" not in alone
+
+
+def test_samples_keep_the_upper_bits_of_shingles(spark):
+    docs = documents(spark, [(1, " ".join(f"w{n}" for n in range(400)), "s")])
+    sample = ngram_join._described(docs, 5, 3).first().sample
+    assert len(set(sample)) == len(sample) > 90
+    assert all(gram % (1 << 24) == 0 for gram in sample)
+
+
 def varied_texts(rng, families, copies, words):
     """Families of texts, each an edit of an earlier one."""
     texts = []
